@@ -10,7 +10,7 @@ import pandas as pd
 
 
 def _norm(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, digits)
