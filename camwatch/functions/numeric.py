@@ -36,12 +36,22 @@ def micros_from_seconds(seconds: float | int) -> int:
     return int((Decimal(str(seconds)) * 1_000_000).to_integral_value(rounding=ROUND_FLOOR))
 
 
-@pandas_udf("string")
-def four_decimals(values: pd.Series) -> pd.Series:
-    """Fixed four-decimal text of doubles, rounding the exact binary value half to even.
+def _four_decimal_text(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if pd.isna(v) else f"{v:.4f}")
+
+
+_four_decimals_udf = None
+
+
+def four_decimals(value: Column | str) -> Column:
+    """Fixed four-decimal text of a double, rounding its exact binary value half to even.
 
     Python's float formatting is the specification here (``0.03125`` gives
-    ``0.0312``), which no JVM formatter reproduces; NULL stays NULL. Applied
-    only to small report outputs.
+    ``0.0312``), which the JVM formatters do not reproduce, so this is an
+    Arrow-batched pandas UDF; NULL stays NULL. Applied only to small report
+    outputs.
     """
-    return values.map(lambda v: None if pd.isna(v) else f"{v:.4f}")
+    global _four_decimals_udf
+    if _four_decimals_udf is None:
+        _four_decimals_udf = pandas_udf(_four_decimal_text, "string")
+    return _four_decimals_udf(_col(value))
