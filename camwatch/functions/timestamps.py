@@ -22,20 +22,16 @@ def _col(c: Column | str) -> Column:
 def parse_zoned_timestamp(text: Column | str) -> Column:
     """UTC instant of a zoned ISO-8601 text, or NULL when the text is not in that form.
 
-    Seconds are optional in the input; they are filled in before the cast
-    because Spark's cast wants them. Out-of-range fields (month 13, hour 24)
-    come out NULL through ``try_cast``.
+    One pattern test guards Spark's cast, which on its own would also take
+    naive times and bare dates. When the pattern holds, character 17 is ':'
+    exactly when seconds are present; otherwise ``:00`` is inserted there,
+    as the cast needs seconds. Out-of-range fields (month 13, hour 24) come
+    out NULL through ``try_cast``.
     """
     t = _col(text)
-    seconds = F.regexp_extract(t, ZONED_PATTERN, 3)
-    canonical = F.concat(
-        F.regexp_extract(t, ZONED_PATTERN, 1),
-        F.lit("T"),
-        F.regexp_extract(t, ZONED_PATTERN, 2),
-        F.when(seconds == "", F.lit(":00")).otherwise(seconds),
-        F.regexp_extract(t, ZONED_PATTERN, 5),
-    )
-    return F.when(t.rlike(ZONED_PATTERN), canonical.try_cast("timestamp"))
+    filled = F.when(F.substring(t, 17, 1) == ":", t).otherwise(
+        F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 7)))
+    return F.when(t.rlike(ZONED_PATTERN), filled.try_cast("timestamp"))
 
 
 def timestamp_error(text: Column | str, parsed: Column | str) -> Column:

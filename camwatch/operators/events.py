@@ -29,48 +29,48 @@ def _check_threshold(threshold_seconds: float) -> int:
     return micros_from_seconds(threshold_seconds)
 
 
-def mark_event_starts(alarms: DataFrame, threshold_seconds: float = 60,
-                      camera_col: str = "camera_id", ts_col: str = "alarm_ts",
-                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Every alarm row plus ``event_start_us``: the start (epoch microseconds) of its event.
-
-    Rows keep all their columns. A row starts an event when the gap to the
-    previous row of its camera is greater than T, microsecond exact, so a gap
-    of exactly T joins and equal times always share an event.
+def with_bucket_context(rows: DataFrame, us_col: str, bucket_us: int, context_us: int) -> DataFrame:
+    """Rows tagged with ``_own_bucket`` and ``_bucket``; a row within ``context_us`` of its
+    bucket's upper edge appears a second time, in the next bucket, as context.
+
+    The copy is made with ``explode`` from the one scan, so the input is read once.
+    """
+    own = F.floor(F.col(us_col) / F.lit(bucket_us)).cast("long")
+    in_tail = F.col(us_col) >= (own + 1) * F.lit(bucket_us) - F.lit(context_us)
+    return (rows.withColumn("_own_bucket", own)
+            .withColumn("_bucket", F.explode(F.when(in_tail, F.array(own, own + 1)).otherwise(F.array(own)))))
+
+
+def event_fragments(alarms: DataFrame, threshold_seconds: float = 60, camera_col: str = "camera_id",
+                    ts_col: str = "alarm_ts", type_col: str = "alarm_type",
+                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Pieces of events, one per (camera, bucket, event): first and last time, rows and type set.
+
+    ``_start_us`` is the event's start when the event begins in this bucket
+    and NULL for the piece that continues an event begun in an earlier
+    bucket. A row starts an event when its gap to the previous row of its
+    camera exceeds T (microsecond exact); the previous row is found in the
+    bucket or among the copies of the previous bucket's last T microseconds.
     """
     t_us = _check_threshold(threshold_seconds)
-    b_us = max(1, micros_from_seconds(bucket_seconds))
-    rows = (
-        alarms.withColumn("_us", F.unix_micros(F.col(ts_col)))
-        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(b_us)).cast("long"))
-    )
-    keys = [camera_col, "_bucket"]
-    by_camera = Window.partitionBy(camera_col).orderBy("_bucket")
-    # One row per (camera, bucket): the latest alarm time of the previous non-empty bucket.
-    prev_last = (
-        rows.groupBy(*keys).agg(F.max("_us").alias("_last_us"))
-        .withColumn("_prev_bucket_last_us", F.lag("_last_us").over(by_camera))
-        .drop("_last_us")
-    )
-    in_bucket = Window.partitionBy(*keys).orderBy("_us")
-    prev_us = F.coalesce(F.lag("_us").over(in_bucket), F.col("_prev_bucket_last_us"))
+    b_us = max(t_us + 1, micros_from_seconds(bucket_seconds), 1)
+    rows = alarms.select(F.col(camera_col).alias("camera_id"), F.unix_micros(F.col(ts_col)).alias("_us"),
+                         F.col(type_col).alias("_type"))
+    tagged = with_bucket_context(rows, "_us", b_us, t_us)
+    ordered = Window.partitionBy("camera_id", "_bucket").orderBy("_us")
+    own = F.col("_bucket") == F.col("_own_bucket")
+    prev = F.lag("_us").over(ordered)
     flagged = (
-        rows.join(prev_last, keys)
-        .withColumn("_start_here", F.when(prev_us.isNull() | (F.col("_us") - prev_us > t_us), F.col("_us")))
-        .withColumn("_run_start", F.max("_start_here").over(
-            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        tagged.withColumn("_start_here", F.when(own & (prev.isNull() | (F.col("_us") - prev > t_us)), F.col("_us")))
+        .withColumn("_start_us", F.max("_start_here").over(
+            ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .where(own)
     )
-    # Rows before a bucket's first start continue the last event begun in an earlier bucket.
-    carry = (
-        flagged.groupBy(*keys).agg(F.max("_start_here").alias("_last_start"))
-        .withColumn("_carry_start", F.max("_last_start").over(
-            by_camera.rowsBetween(Window.unboundedPreceding, -1)))
-        .drop("_last_start")
-    )
-    return (
-        flagged.join(carry, keys)
-        .withColumn("event_start_us", F.coalesce(F.col("_run_start"), F.col("_carry_start")))
-        .drop("_us", "_bucket", "_prev_bucket_last_us", "_start_here", "_run_start", "_carry_start")
+    return flagged.groupBy("camera_id", "_bucket", "_start_us").agg(
+        F.min("_us").alias("_first_us"),
+        F.max("_us").alias("_last_us"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.collect_set("_type").alias("_types"),
     )
 
 
@@ -80,18 +80,33 @@ def group_events(alarms: DataFrame, threshold_seconds: float = 60, camera_col: s
     """One row per event: camera, start, end, alarm_count and the sorted distinct alarm types.
 
     ``end`` is the last alarm's time; every row counts, repeats included; types
-    compare as exact text and sort in binary order.
+    compare as exact text and sort in binary order. Pieces that continue an
+    event from an earlier bucket take the latest start of the earlier buckets,
+    found by a window over the per-bucket summary (one row per camera and
+    bucket), so no task holds a whole camera.
     """
-    marked = mark_event_starts(alarms, threshold_seconds, camera_col, ts_col, bucket_seconds)
+    pieces = event_fragments(alarms, threshold_seconds, camera_col, ts_col, type_col, bucket_seconds)
+    by_camera = Window.partitionBy("camera_id").orderBy("_bucket")
+    carry = (
+        pieces.groupBy("camera_id", "_bucket").agg(F.max("_start_us").alias("_last_start"))
+        .withColumn("_carry", F.max("_last_start").over(by_camera.rowsBetween(Window.unboundedPreceding, -1)))
+        .select("camera_id", "_bucket", "_carry")
+    )
     return (
-        marked.groupBy(F.col(camera_col).alias("camera_id"), "event_start_us")
+        pieces.join(carry, ["camera_id", "_bucket"])
+        .groupBy("camera_id", F.coalesce("_start_us", "_carry").alias("_event_us"))
         .agg(
-            F.max(ts_col).alias("end"),
-            F.count(F.lit(1)).alias("alarm_count"),
-            F.array_sort(F.collect_set(type_col)).alias("alarm_types"),
+            F.max("_last_us").alias("_end_us"),
+            F.sum("_rows").alias("alarm_count"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("_types")))).alias("alarm_types"),
+        )
+        .select(
+            "camera_id",
+            F.timestamp_micros("_event_us").alias("start"),
+            F.timestamp_micros("_end_us").alias("end"),
+            F.col("alarm_count").cast("long").alias("alarm_count"),
+            "alarm_types",
         )
-        .withColumn("start", F.timestamp_micros("event_start_us"))
-        .select(*EVENT_COLUMNS)
     )
 
 

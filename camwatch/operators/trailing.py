@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from camwatch.functions.numeric import micros_from_seconds
+from camwatch.operators.events import with_bucket_context
 from camwatch.operators.ordering import with_gapless_index
 
 DEFAULT_BUCKET_SECONDS = 86_400
@@ -38,24 +39,15 @@ def trailing_counts(alarms: DataFrame, window_seconds: float = 60.0, camera_col:
     """
     w_us = window_micros(window_seconds)
     b_us = max(w_us + 1, micros_from_seconds(bucket_seconds), 1)
-    own = (
-        alarms.withColumn("_us", F.unix_micros(F.col(ts_col)))
-        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(b_us)).cast("long"))
-        .withColumn("_own", F.lit(True))
-    )
-    # Context rows: the tail of each bucket, W wide, copied into the next bucket.
-    tail = (
-        own.where(F.col("_us") >= (F.col("_bucket") + 1) * F.lit(b_us) - F.lit(w_us))
-        .select(camera_col, "_us", (F.col("_bucket") + 1).alias("_bucket"), F.lit(False).alias("_own"))
-    )
-    pool = own.unionByName(tail, allowMissingColumns=True)
+    # Each row in its bucket, plus a context copy in the next bucket when within W of the edge.
+    pool = with_bucket_context(alarms.withColumn("_us", F.unix_micros(F.col(ts_col))), "_us", b_us, w_us)
     ordered = Window.partitionBy(camera_col, "_bucket").orderBy("_us")
     before_t = F.count(F.lit(1)).over(ordered.rangeBetween(Window.unboundedPreceding, -1))
     before_t_minus_w = F.count(F.lit(1)).over(ordered.rangeBetween(Window.unboundedPreceding, -(w_us + 1)))
     return (
         pool.withColumn(count_col, (before_t - before_t_minus_w).cast("long"))
-        .where(F.col("_own"))
-        .drop("_us", "_bucket", "_own")
+        .where(F.col("_bucket") == F.col("_own_bucket"))
+        .drop("_us", "_bucket", "_own_bucket")
     )
 
 
