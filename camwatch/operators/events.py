@@ -18,7 +18,7 @@ from camwatch.functions.timestamps import format_utc_iso
 from camwatch.operators.ordering import with_gapless_index
 
 DAY_MICROS = 86_400_000_000
-DEFAULT_BUCKET_SECONDS = 86_400
+DEFAULT_BUCKET_SECONDS = 3_600  # one hour: a busy camera spans many tasks; context copies stay ~T/3600 of rows
 
 EVENT_COLUMNS = ["camera_id", "start", "end", "alarm_count", "alarm_types"]
 
@@ -83,9 +83,12 @@ def group_events(alarms: DataFrame, threshold_seconds: float = 60, camera_col: s
     compare as exact text and sort in binary order. Pieces that continue an
     event from an earlier bucket take the latest start of the earlier buckets,
     found by a window over the per-bucket summary (one row per camera and
-    bucket), so no task holds a whole camera.
+    bucket), so no task holds a whole camera. The pieces are checkpointed:
+    they feed both the summary and the stitching, and are far smaller than
+    the alarms whose sort produced them.
     """
-    pieces = event_fragments(alarms, threshold_seconds, camera_col, ts_col, type_col, bucket_seconds)
+    pieces = event_fragments(alarms, threshold_seconds, camera_col, ts_col, type_col,
+                             bucket_seconds).checkpoint(eager=True)
     by_camera = Window.partitionBy("camera_id").orderBy("_bucket")
     carry = (
         pieces.groupBy("camera_id", "_bucket").agg(F.max("_start_us").alias("_last_start"))

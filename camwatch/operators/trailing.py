@@ -21,7 +21,7 @@ from camwatch.functions.numeric import micros_from_seconds
 from camwatch.operators.events import with_bucket_context
 from camwatch.operators.ordering import with_gapless_index
 
-DEFAULT_BUCKET_SECONDS = 86_400
+DEFAULT_BUCKET_SECONDS = 3_600  # one hour: a busy camera spans many tasks; context copies stay ~T/3600 of rows
 
 
 def window_micros(window_seconds: float) -> int:

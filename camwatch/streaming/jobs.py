@@ -132,11 +132,11 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
 
 
 def trailing_counts_stream(alarms: DataFrame, state_root: str, checkpoint: str, window_seconds: float = 60.0,
-                           bucket_seconds: int = 86_400, once: bool = True) -> StreamingQuery:
+                           bucket_seconds: int = 3_600, once: bool = True) -> StreamingQuery:
     """Keep every alarm's trailing count current as alarms stream in, late rows included.
 
     A new row changes the counts of rows on its camera up to W after it, so
-    each micro-batch recounts only the (camera, day) buckets that received
+    each micro-batch recounts only the (camera, hour) buckets that received
     rows, and the bucket after each (W is at most a bucket wide); rows of all
     other buckets keep their counts.
     """
