@@ -15,17 +15,23 @@ class TypedFeed(NamedTuple):
     quarantine: DataFrame | None
 
 
-def type_feed(feed: DataFrame, on_error: str = "fail", keep: tuple[str, ...] = ()) -> TypedFeed:
+def type_feed(feed: DataFrame, on_error: str = "fail", keep: tuple[str, ...] = (),
+              assume_utc: bool = False) -> TypedFeed:
     """Convert the feed's ``timestamp`` text into ``alarm_ts`` (UTC).
 
     ``on_error='fail'`` stops the job at the first row whose time has no zone
     or is not ISO-8601; ``'quarantine'`` leaves such rows out of ``alarms``
     and returns them, with their text and a reason, as ``quarantine``. Other
     columns keep their exact text. Extra columns named in ``keep`` are carried.
+    With ``assume_utc`` a time without a zone is read as UTC instead of
+    being an error (the lenient reading some exports need).
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    parsed = feed.withColumn("alarm_ts", parse_zoned_timestamp("timestamp"))
+    ts = parse_zoned_timestamp("timestamp")
+    if assume_utc:
+        ts = F.coalesce(ts, parse_zoned_timestamp(F.concat(F.col("timestamp"), F.lit("Z"))))
+    parsed = feed.withColumn("alarm_ts", ts)
     out_cols = ["alarm_id", "camera_id", "alarm_ts", "alarm_type", *keep]
     if on_error == "fail":
         checked = parsed.withColumn(

@@ -255,3 +255,8 @@ def alarm_json_lines(store: DataFrame) -> DataFrame:
         format_utc_iso("event_ts").alias("timestamp"),
     ), {"ignoreNullFields": "false"})
     return store.select("alarm_id", line.alias("line"))
+
+
+def write_alarms_json(store: DataFrame, path: str) -> None:
+    """Write the stored alarms as JSON-lines text files in the ingestion payload shape."""
+    alarm_json_lines(store).select("line").write.mode("error").text(path)

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from camwatch.operators import audit, dispositions as disp, events as ev, ingest, reports
 from camwatch.operators.feed import type_feed
 from camwatch.operators.trailing import trailing_counts as _trailing_counts
-from camwatch.plans.feed_jobs import anomalies_for_export
+from camwatch.plans.feed_jobs import write_anomalies_csv
 from camwatch.plans.ingestion import AlarmStore, single_item_upsert
 from camwatch.session import configure_session, scratch_dir
-from camwatch.sources.csv_io import write_csv
 from camwatch.sources.tables import load_tables, read_feed_with_row_index, read_table, table_path
 from camwatch.sources.versioned import VersionedTable
 from camwatch.streaming import jobs as streams
@@ -82,7 +81,7 @@ def feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_anomalies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the anomalies CSV and return its rows as read back, all text."""
     path = scratch_dir(spark, "anomalies_csv")
-    write_csv(anomalies_for_export(feed_anomalies(spark, data_dir)), path, order_by=["camera_id"])
+    write_anomalies_csv(feed_anomalies(spark, data_dir), path)
     back = spark.read.options(header="true", escape='"').csv(path)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ev.ANOMALY_COLUMNS]).orderBy("camera_id")
 
@@ -285,10 +284,9 @@ def recent_alarms_for_camera(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_alarm_store_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store as JSON lines (text files) and return (alarm_id, line)."""
     _session(spark)
-    lines = ingest.alarm_json_lines(_store_table(spark, data_dir))
-    path = scratch_dir(spark, "alarm_store_json")
-    lines.select("line").write.mode("error").text(path)
-    return lines
+    store = _store_table(spark, data_dir)
+    ingest.write_alarms_json(store, scratch_dir(spark, "alarm_store_json"))
+    return ingest.alarm_json_lines(store)
 
 
 def store_events(spark: SparkSession, data_dir: str) -> DataFrame:

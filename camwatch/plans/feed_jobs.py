@@ -57,6 +57,16 @@ def anomalies_for_export(anomalies: DataFrame) -> DataFrame:
     )
 
 
+def write_events_csv(numbered_events: DataFrame, path: str) -> None:
+    """Write numbered events as the headed events CSV, in event_id order."""
+    write_csv(events_for_export(numbered_events), path, order_by=["event_id"])
+
+
+def write_anomalies_csv(anomalies: DataFrame, path: str) -> None:
+    """Write anomalous cameras as the headed anomalies CSV, in camera order."""
+    write_csv(anomalies_for_export(anomalies), path, order_by=["camera_id"])
+
+
 class GroupingRun(NamedTuple):
     events_path: str
     anomalies_path: str
@@ -76,8 +86,8 @@ def event_grouping_job(spark: SparkSession, feed_csv: str, out_dir: str,
     anomalies = anomalous_cameras(camera_period_counts(events, feed_anchor(alarms)))
     events_path = f"{out_dir}/events"
     anomalies_path = f"{out_dir}/anomalies"
-    write_csv(events_for_export(number_events(events)), events_path, order_by=["event_id"])
-    write_csv(anomalies_for_export(anomalies), anomalies_path, order_by=["camera_id"])
+    write_events_csv(number_events(events), events_path)
+    write_anomalies_csv(anomalies, anomalies_path)
     summary = grouping_summary(alarms, events, anomalies)
     return GroupingRun(events_path, anomalies_path, summary)
 

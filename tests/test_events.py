@@ -143,3 +143,27 @@ def test_summary_row(spark):
     e0 = group_events(empty, 60)
     row = grouping_summary(empty, e0, anomalous_cameras(camera_period_counts(e0, feed_anchor(empty)))).first()
     assert tuple(row) == (0, 0, 0, None)
+
+
+def test_assume_utc_reads_naive_times_as_utc(spark):
+    rows = feed(spark, [("x", "2026-06-20T12:00:00", "CAM-1", "m"), ("y", "2026-06-20T12:00:00Z", "CAM-1", "m"),
+                        ("z", "2026-06-20", "CAM-1", "m")])
+    typed = type_feed(rows, on_error="quarantine", assume_utc=True)
+    got = {r.alarm_id: r.alarm_ts for r in typed.alarms.collect()}
+    assert set(got) == {"x", "y"} and got["x"] == got["y"]
+    assert [r.alarm_id for r in typed.quarantine.collect()] == ["z"]
+
+
+def test_csv_exports_round_trip(spark, scratch):
+    from camwatch.plans.feed_jobs import read_events_csv, write_anomalies_csv, write_events_csv
+    typed = type_feed(feed(spark, BOUNDARY_FEED)).alarms
+    write_events_csv(number_events(group_events(typed, 60)), f"{scratch}/events")
+    back = [tuple(r) for r in read_events_csv(spark, f"{scratch}/events").orderBy("event_id").collect()]
+    assert back[0] == ("EVT-000001", "CAM-1", "2026-06-20T12:00:00Z", "2026-06-20T12:01:00Z", 3, "motion,person")
+    raw = b"".join(open(p, "rb").read() for p in sorted(__import__("glob").glob(f"{scratch}/events/part-*")))
+    assert b'"motion,person"\r\n' in raw
+    counts = spark.createDataFrame([("CAM-1", 0, 5)], "camera_id string, prior_30d_events long, recent_7d_events long")
+    write_anomalies_csv(anomalous_cameras(counts), f"{scratch}/anomalies")
+    text = b"".join(open(p, "rb").read() for p in sorted(__import__("glob").glob(f"{scratch}/anomalies/part-*")))
+    assert text == (b"camera_id,prior_30d_events,recent_7d_events,prior_daily_rate,recent_daily_rate,rate_ratio,reason\r\n"
+                    b"CAM-1,0,5,0.0000,0.7143,,new_spike\r\n")
