@@ -6,6 +6,10 @@ publishes one new store version together with the ids of the requests it
 applied, the quarantined requests and the per-request ingested counts.
 Requests whose ids an earlier version already applied are skipped, so
 redeliveries and replayed micro-batches change nothing.
+
+The store is hash-bucketed by alarm_id: an upsert reads and rewrites only
+the buckets that hold its alarm ids, and the other buckets carry over from
+the previous version untouched.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from camwatch.operators.ingest import (
     upsert_alarms,
 )
 from camwatch.session import configure_session
-from camwatch.sources.versioned import VersionedTable
+from camwatch.sources.versioned import BUCKET, VersionedTable, hash_bucket
 
 STORE = "store"
 APPLIED = "applied"
@@ -45,16 +49,20 @@ class Applied(NamedTuple):
 class AlarmStore:
     """The alarm store at ``root``; before the first version it is ``base`` (the initial table)."""
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame, latest_n: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame, latest_n: int | None = None,
+                 buckets: int = 64):
         configure_session(spark)
         self.spark = spark
         self.table = VersionedTable(spark, root)
         self.base = base.select(*STORE_COLUMNS)
         self.latest_n = latest_n
+        self.buckets = buckets
 
     def current(self) -> DataFrame:
-        stored = self.table.read(STORE)
-        return self.base if stored is None else stored.select(*STORE_COLUMNS)
+        stored = self.table.read_buckets(STORE)
+        if stored is None:
+            return self.base if self.table.bucket_paths(STORE) is None else self.base.limit(0)
+        return stored.select(*STORE_COLUMNS)
 
     def latest(self) -> DataFrame:
         """The latest-alarms-per-camera table as of the current version."""
@@ -87,11 +95,21 @@ class AlarmStore:
                 return Applied(None, self.current())
             validated = _validate(_exploded_items(parsed)).persist()
             admitted = admit_requests(fresh, validated).persist()
-            incoming = latest_arrivals(accepted_items(validated, admitted))
-            before = self.current()
-            after = upsert_alarms(before, incoming, batch_time)
+            incoming = latest_arrivals(accepted_items(validated, admitted)).withColumn(
+                BUCKET, hash_bucket("alarm_id", self.buckets)).persist()
+            if self.table.bucket_paths(STORE) is None:
+                # First version: bucket the whole initial table.
+                touched = list(range(self.buckets))
+                before_touched = self.base.withColumn(BUCKET, hash_bucket("alarm_id", self.buckets))
+            else:
+                touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
+                stored = self.table.read_buckets(STORE, touched)
+                before_touched = (stored if stored is not None else self.base.limit(0)).withColumn(
+                    BUCKET, hash_bucket("alarm_id", self.buckets))
+            after_touched = upsert_alarms(before_touched, incoming.drop(BUCKET), batch_time).withColumn(
+                BUCKET, hash_bucket("alarm_id", self.buckets))
+            before = before_touched.drop(BUCKET)
             datasets = {
-                STORE: after,
                 APPLIED: admitted.select("request_id"),
                 QUARANTINE: admitted.where(F.col("status") != STATUS_ACCEPTED)
                 .join(parsed.select("request_id", "body"), "request_id"),
@@ -99,11 +117,18 @@ class AlarmStore:
                 .select("request_id", "received_at", "ingested_count"),
             }
             if self.latest_n is not None:
-                datasets[LATEST] = refresh_latest(self.latest(), before, after, incoming, self.latest_n)
+                untouched = self.table.read_buckets(
+                    STORE, [k for k in range(self.buckets) if k not in set(touched)])
+                after = after_touched.drop(BUCKET)
+                if untouched is not None:
+                    after = untouched.select(*STORE_COLUMNS).unionByName(after)
+                datasets[LATEST] = refresh_latest(self.latest(), before, after, incoming.drop(BUCKET),
+                                                  self.latest_n)
             version = self.table.next_version()
-            self.table.write(version, datasets)
+            self.table.write(version, datasets, bucketed={STORE: (after_touched, touched)})
             validated.unpersist()
             admitted.unpersist()
+            incoming.unpersist()
             return Applied(version, self.current())
         finally:
             parsed.unpersist()

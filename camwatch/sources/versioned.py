@@ -6,16 +6,31 @@ by a ``_COMMITTED`` marker written after all its datasets are complete, so a
 reader never sees a half-written version and a crash leaves only an
 unpublished folder behind. Listing and the marker use the Hadoop file system
 API, so the same code works on HDFS, object stores and local disks.
+
+A dataset may also be hash-bucketed: a version then writes only the buckets
+it changed, and a manifest (one line per bucket, so its size is bounded by
+the bucket count) records which version's folder holds each bucket. Large
+tables that receive small updates are thus copied bucket by bucket, never
+whole.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
 MARKER = "_COMMITTED"
+BUCKET = "bucket"
+_BUCKET_DIR = re.compile(r"^bucket=(\d+)$")
+
+
+def hash_bucket(key: Column | str, buckets: int) -> Column:
+    """Bucket number in [0, buckets) from a 64-bit hash of ``key``."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
 class VersionedTable:
@@ -68,10 +83,41 @@ class VersionedTable:
                  if self._fs.exists(self._Path(f"{self.version_path(v)}/{dataset}"))]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def write(self, version: int, datasets: dict[str, DataFrame]) -> str:
+    def bucket_paths(self, dataset: str, version: int | None = None) -> dict[int, str] | None:
+        """Bucket number to folder for a bucketed dataset; None before its first version."""
+        v = self.latest() if version is None else version
+        if v is None:
+            return None
+        manifest = self._Path(f"{self.version_path(v)}/{dataset}.buckets")
+        if not self._fs.exists(manifest):
+            return None
+        # One line per bucket: bounded by the bucket count, so it is read to the driver.
+        lines = [r.value for r in self.spark.read.text(manifest.toString()).collect()]
+        paths = {}
+        for line in lines:
+            if line:
+                k, path = line.split("\t", 1)
+                paths[int(k)] = path
+        return paths
+
+    def read_buckets(self, dataset: str, buckets=None, version: int | None = None) -> DataFrame | None:
+        """A bucketed dataset (or only ``buckets`` of it) as of ``version``; None when nothing is stored."""
+        paths = self.bucket_paths(dataset, version)
+        if paths is None:
+            return None
+        wanted = [p for k, p in sorted(paths.items()) if buckets is None or k in buckets]
+        if not wanted:
+            return None
+        return self.spark.read.parquet(*wanted)
+
+    def write(self, version: int, datasets: dict[str, DataFrame],
+              bucketed: dict[str, tuple[DataFrame, list[int]]] | None = None) -> str:
         """Write every dataset of ``version`` into a new folder, then publish it.
 
-        Fails if the folder exists; take ``next_version()`` for a fresh one.
+        ``bucketed`` maps a dataset to (rows with a ``bucket`` column, the
+        buckets those rows replace); other buckets keep the folders the
+        previous version's manifest names. Fails if the folder exists; take
+        ``next_version()`` for a fresh one.
         """
         base = self.version_path(version)
         marker = self._Path(f"{base}/{MARKER}")
@@ -79,5 +125,21 @@ class VersionedTable:
             raise FileExistsError(f"version {version} of {self.root} already exists")
         for name, df in datasets.items():
             df.write.mode("error").parquet(f"{base}/{name}")
+        for name, (df, replaced) in (bucketed or {}).items():
+            folder = f"{base}/{name}"
+            df.write.mode("error").partitionBy(BUCKET).parquet(folder)
+            written = {}
+            for status in self._fs.listStatus(self._Path(folder)):
+                m = _BUCKET_DIR.match(status.getPath().getName())
+                if m:
+                    written[int(m.group(1))] = status.getPath().toString()
+            previous = self.bucket_paths(name) or {}
+            kept = {k: p for k, p in previous.items() if k not in set(replaced) and k not in written}
+            manifest = self._fs.create(self._Path(f"{base}/{name}.buckets"), False)
+            try:
+                text = "".join(f"{k}\t{p}\n" for k, p in sorted({**kept, **written}.items()))
+                manifest.write(bytearray(text.encode("utf-8")))
+            finally:
+                manifest.close()
         self._fs.create(marker, False).close()
         return base
