@@ -127,7 +127,9 @@ class VersionedTable:
             df.write.mode("error").parquet(f"{base}/{name}")
         for name, (df, replaced) in (bucketed or {}).items():
             folder = f"{base}/{name}"
-            df.write.mode("error").partitionBy(BUCKET).parquet(folder)
+            # Rebalance groups each bucket's rows into few files and, under adaptive
+            # execution, splits an oversized bucket across tasks.
+            df.hint("rebalance", BUCKET).write.mode("error").partitionBy(BUCKET).parquet(folder)
             written = {}
             for status in self._fs.listStatus(self._Path(folder)):
                 m = _BUCKET_DIR.match(status.getPath().getName())
