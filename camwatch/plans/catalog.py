@@ -309,7 +309,7 @@ def trailing_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "trailing_stream")
     alarms = streams.read_stream(spark, "alarms", data_dir, "alarms.parquet")
     streams.trailing_counts_stream(alarms, f"{root}/state", f"{root}/checkpoint", WINDOW_SECONDS)
-    return VersionedTable(spark, f"{root}/state").read("counts")
+    return streams.read_trailing_counts_state(spark, f"{root}/state")
 
 
 def disposition_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:

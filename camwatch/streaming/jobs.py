@@ -27,7 +27,7 @@ from camwatch.operators.trailing import trailing_counts
 from camwatch.plans.ingestion import AlarmStore
 from camwatch.session import configure_session
 from camwatch.sources.tables import SCHEMAS
-from camwatch.sources.versioned import VersionedTable
+from camwatch.sources.versioned import BUCKET, VersionedTable
 
 
 def read_stream(spark: SparkSession, table: str, folder: str, file_glob: str | None = None,
@@ -135,50 +135,56 @@ def trailing_counts_stream(alarms: DataFrame, state_root: str, checkpoint: str,
                            bucket_seconds: int = 3_600, once: bool = True) -> StreamingQuery:
     """Keep every alarm's trailing count current as alarms stream in, late rows included.
 
-    A new row changes the counts of rows on its camera up to W after it, so
-    each micro-batch recounts only the (camera, hour) buckets that received
-    rows, and the bucket after each (W is at most a bucket wide); rows of all
-    other buckets keep their counts.
+    The state is a table bucketed by time (one bucket per ``bucket_seconds``).
+    A new row changes counts of its camera's rows up to W after it, so a
+    micro-batch reads the buckets that received rows, the bucket after each
+    (W is shorter than a bucket) and the bucket before as context, recounts
+    the first two kinds, and publishes only those buckets; every other bucket
+    carries over untouched.
     """
     table = VersionedTable(alarms.sparkSession, state_root)
     b_us = micros_from_seconds(bucket_seconds)
     if micros_from_seconds(window_seconds) >= b_us:
         raise ValueError("window must be shorter than a bucket")
 
-    def bucket_of(df: DataFrame) -> DataFrame:
-        return df.withColumn("_bucket", F.floor(F.unix_micros("alarm_ts") / F.lit(b_us)).cast("long"))
+    def time_bucket(df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.floor(F.unix_micros("alarm_ts") / F.lit(b_us)).cast("long"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         configure_session(batch.sparkSession)
-        state = table.read("counts")
         done = table.read("batches")
         if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
             return  # replay of a micro-batch already published
-        fresh = bucket_of(batch.select("alarm_id", "camera_id", "alarm_ts"))
-        touched = (fresh.select("camera_id", "_bucket")
-                   .unionByName(fresh.select("camera_id", (F.col("_bucket") + 1).alias("_bucket")))
-                   .distinct())
-        rows = fresh if state is None else bucket_of(state.drop("trailing_count")).unionByName(fresh)
-        # Recount touched buckets, with the preceding bucket as context.
-        context_keys = touched.unionByName(
-            touched.select("camera_id", (F.col("_bucket") - 1).alias("_bucket"))).distinct()
-        recount = (trailing_counts(rows.join(context_keys, ["camera_id", "_bucket"], "left_semi").drop("_bucket"),
-                                   window_seconds, bucket_seconds=bucket_seconds)
-                   .transform(bucket_of)
-                   .join(touched, ["camera_id", "_bucket"], "left_semi"))
-        untouched = (state.transform(bucket_of).join(touched, ["camera_id", "_bucket"], "left_anti")
-                     if state is not None else None)
-        result = recount if untouched is None else untouched.unionByName(recount)
-        marker = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-        table.write(table.next_version(), {
-            "counts": result.select("alarm_id", "camera_id", "alarm_ts", "trailing_count"),
-            "batches": marker if done is None else done.unionByName(marker),
-        })
+        fresh = time_bucket(batch.select("alarm_id", "camera_id", "alarm_ts")).persist()
+        try:
+            arrived = [r[0] for r in fresh.select(BUCKET).distinct().collect()]  # time buckets in this batch
+            touched = sorted(set(arrived) | {k + 1 for k in arrived})
+            context = sorted(set(touched) | {k - 1 for k in touched})
+            stored = table.read_buckets("counts", context)
+            rows = fresh.drop(BUCKET)
+            if stored is not None:
+                rows = stored.select("alarm_id", "camera_id", "alarm_ts").unionByName(rows)
+            recounted = time_bucket(
+                trailing_counts(rows, window_seconds, bucket_seconds=bucket_seconds)
+            ).where(F.col(BUCKET).isin(touched))
+            marker = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+            table.write(table.next_version(),
+                        {"batches": marker if done is None else done.unionByName(marker)},
+                        bucketed={"counts": (recounted.select("alarm_id", "camera_id", "alarm_ts",
+                                                              "trailing_count", BUCKET), touched)})
+        finally:
+            fresh.unpersist()
 
     writer = alarms.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, once).start(), once)
 
 
+def read_trailing_counts_state(spark: SparkSession, state_root: str) -> DataFrame:
+    """The trailing-count stream's current result: one row per alarm row with its count."""
+    return VersionedTable(spark, state_root).read_buckets("counts").select(
+        "alarm_id", "camera_id", "alarm_ts", "trailing_count")
+
+
 def disposition_store_stream(dispositions: DataFrame, alarms: DataFrame, store_path: str, orphans_path: str,
                              checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append streamed dispositions, enriched from the alarms table, into the monthly store.

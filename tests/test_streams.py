@@ -91,7 +91,7 @@ def test_trailing_counts_stream_revises_earlier_rows(spark, data_dir, scratch):
     _split(alarms, src, "alarm_id", 3)
     stream = streams.read_stream(spark, "alarms", f"{src}/part-*", max_files_per_trigger=1)
     streams.trailing_counts_stream(stream, f"{scratch}/state", f"{scratch}/ckpt", 60.0)
-    got = VersionedTable(spark, f"{scratch}/state").read("counts")
+    got = streams.read_trailing_counts_state(spark, f"{scratch}/state")
     _same(got, trailing_counts(alarms, 60.0).select("alarm_id", "camera_id", "alarm_ts", "trailing_count"))
 
 
