@@ -37,6 +37,19 @@ def _key_excess(df: DataFrame, key: str) -> DataFrame:
     return per_key.agg(F.coalesce(F.sum(excess), F.lit(0)).alias("v"))
 
 
+def _key_and_null_counts(df: DataFrame, key: str, required: list[str]) -> DataFrame:
+    """One row: primary-key excess (``pk``) and rows with a NULL required column (``nulls``).
+
+    Both come from one grouped pass over the table; the partial aggregation
+    runs before the shuffle, so a repeated key costs one row per task.
+    """
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls"))
+    excess = F.when(F.col(key).isNull(), F.col("n")).otherwise(F.col("n") - 1)
+    return per_key.agg(F.coalesce(F.sum(excess), F.lit(0)).alias("pk"),
+                       F.coalesce(F.sum("nulls"), F.lit(0)).alias("nulls"))
+
+
 def _dangling(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     keys = parent.select(F.col(pk).alias(fk)).distinct()
     return child.select(fk).join(keys, fk, "left_anti").agg(F.count(F.lit(1)).alias("v"))
@@ -47,10 +60,10 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for table, key in PRIMARY_KEYS.items():
         df = tables[table]
-        rows.append(_row(table, "primary_key", _key_excess(df, key)))
         required = [c for c in df.columns if (table, c) not in NULLABLE]
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-        rows.append(_row(table, "not_null", df.agg(F.count_if(any_null).alias("v"))))
+        counts = _key_and_null_counts(df, key, required)
+        rows.append(_row(table, "primary_key", counts.select(F.col("pk").alias("v"))))
+        rows.append(_row(table, "not_null", counts.select(F.col("nulls").alias("v"))))
     rows.append(_row("cameras", "foreign_key", _dangling(tables["cameras"], "site_id", tables["sites"], "site_id")))
     rows.append(_row("alarms", "foreign_key", _dangling(tables["alarms"], "camera_id", tables["cameras"], "camera_id")))
     for table in ("dispositions", "model_predictions"):
