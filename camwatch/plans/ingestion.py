@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camwatch.operators.ingest import (
@@ -41,6 +41,14 @@ INGESTED = "ingested"
 LATEST = "latest"
 
 
+APPLIED_RANGE = 1 << 20  # request ids per applied-id bucket
+
+
+def id_range(col: str) -> Column:
+    """The applied-id bucket of a request id: its range of APPLIED_RANGE consecutive ids."""
+    return F.floor(F.col(col) / F.lit(APPLIED_RANGE)).cast("long")
+
+
 class Applied(NamedTuple):
     version: int | None
     store: DataFrame
@@ -71,24 +79,30 @@ class AlarmStore:
         kept = self.table.read(LATEST)
         return latest_per_camera(self.base, self.latest_n) if kept is None else kept
 
+    def applied_ids(self) -> DataFrame | None:
+        """Every request id applied so far."""
+        return self.table.read_buckets(APPLIED)
+
     def quarantine(self) -> DataFrame | None:
         return self.table.read_all(QUARANTINE)
 
     def ingested(self) -> DataFrame | None:
         return self.table.read_all(INGESTED)
 
-    def _new_requests(self, requests: DataFrame) -> DataFrame:
-        applied = self.table.read_all(APPLIED)
-        if applied is None:
-            return requests
-        return requests.join(applied.select("request_id"), "request_id", "left_anti")
+    def _applied_in(self, ranges: list[int]) -> DataFrame | None:
+        return self.table.read_buckets(APPLIED, ranges)
 
     def apply(self, requests: DataFrame, batch_time=None) -> Applied:
         """Apply ``requests`` (request_id, received_at, body) and publish a new version.
 
         Nothing is written when every request was applied before.
         """
-        fresh = self._new_requests(requests.select("request_id", "received_at", "body"))
+        requests = requests.select("request_id", "received_at", "body")
+        # Applied ids are kept by id range; ids grow with arrival, so a batch
+        # looks up (and later rewrites) only the few ranges its own ids fall in.
+        ranges = [r[0] for r in requests.select(id_range("request_id")).distinct().collect()]
+        seen = self._applied_in(ranges)
+        fresh = requests if seen is None else requests.join(seen.select("request_id"), "request_id", "left_anti")
         parsed = parsed_requests(fresh).persist()
         try:
             if parsed.isEmpty():
@@ -109,8 +123,10 @@ class AlarmStore:
             after_touched = upsert_alarms(before_touched, incoming.drop(BUCKET), batch_time).withColumn(
                 BUCKET, hash_bucket("alarm_id", self.buckets))
             before = before_touched.drop(BUCKET)
+            applied = admitted.select("request_id")
+            if seen is not None:
+                applied = seen.select("request_id").unionByName(applied)
             datasets = {
-                APPLIED: admitted.select("request_id"),
                 QUARANTINE: admitted.where(F.col("status") != STATUS_ACCEPTED)
                 .join(parsed.select("request_id", "body"), "request_id"),
                 INGESTED: admitted.where(F.col("status") == STATUS_ACCEPTED)
@@ -125,7 +141,10 @@ class AlarmStore:
                 datasets[LATEST] = refresh_latest(self.latest(), before, after, incoming.drop(BUCKET),
                                                   self.latest_n)
             version = self.table.next_version()
-            self.table.write(version, datasets, bucketed={STORE: (after_touched, touched)})
+            self.table.write(version, datasets, bucketed={
+                STORE: (after_touched, touched),
+                APPLIED: (applied.withColumn(BUCKET, id_range("request_id")), ranges),
+            })
             validated.unpersist()
             admitted.unpersist()
             incoming.unpersist()
