@@ -103,3 +103,24 @@ def test_grid_is_cameras_times_days(spark):
     grid = reports.daily_disposition_grid(a, d, c)
     assert grid.count() == 3 * 4
     assert grid.agg(F.sum("disposition_count")).first()[0] == 1
+
+
+def test_approx_percentiles_within_one_percent_rank(spark, data_root):
+    import math
+    from camwatch.sources.tables import load_tables
+    t = load_tables(spark, f"{data_root}/sf0.01")
+    times = reports.dispatch_times(t["dispositions"], t["alarms"], t["cameras"], t["sites"]).collect()
+    values = {}
+    for r in times:
+        if r.dispatch_us >= 0:
+            values.setdefault(r.customer_id, []).append(r.dispatch_us / 1e6)
+    got = {r.customer_id: r for r in reports.approx_dispatch_percentiles(
+        t["dispositions"], t["alarms"], t["cameras"], t["sites"]).collect()}
+    assert set(values) <= set(got)
+    for cust, vals in values.items():
+        vals.sort()
+        k = len(vals)
+        for q, value in ((0.5, got[cust].p50_dispatch_seconds), (0.95, got[cust].p95_dispatch_seconds)):
+            i = max(1, math.floor((q - 0.01) * k))
+            j = min(k, math.ceil((q + 0.01) * k))
+            assert vals[i - 1] <= value <= vals[j - 1], (cust, q)
