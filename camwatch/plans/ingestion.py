@@ -39,6 +39,7 @@ APPLIED = "applied"
 QUARANTINE = "quarantine"
 INGESTED = "ingested"
 LATEST = "latest"
+CAMERA_ROWS = "camera_rows"
 
 
 APPLIED_RANGE = 1 << 20  # request ids per applied-id bucket
@@ -58,12 +59,13 @@ class AlarmStore:
     """The alarm store at ``root``; before the first version it is ``base`` (the initial table)."""
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame, latest_n: int | None = None,
-                 buckets: int = 64):
+                 buckets: int = 64, latest_depth: int | None = None):
         configure_session(spark)
         self.spark = spark
         self.table = VersionedTable(spark, root)
         self.base = base.select(*STORE_COLUMNS)
         self.latest_n = latest_n
+        self.latest_depth = latest_depth or (2 * latest_n if latest_n else None)
         self.buckets = buckets
 
     def current(self) -> DataFrame:
@@ -73,11 +75,20 @@ class AlarmStore:
         return stored.select(*STORE_COLUMNS)
 
     def latest(self) -> DataFrame:
-        """The latest-alarms-per-camera table as of the current version."""
+        """The latest-alarms-per-camera table (top ``latest_n``) as of the current version."""
         if self.latest_n is None:
             raise ValueError("this store keeps no latest-alarms table")
+        return self._buffer().where(F.col("recency_rank") <= self.latest_n)
+
+    def _buffer(self) -> DataFrame:
         kept = self.table.read(LATEST)
-        return latest_per_camera(self.base, self.latest_n) if kept is None else kept
+        return latest_per_camera(self.base, self.latest_depth) if kept is None else kept
+
+    def _camera_rows(self) -> DataFrame:
+        kept = self.table.read(CAMERA_ROWS)
+        if kept is None:
+            return self.base.groupBy("camera_id").agg(F.count(F.lit(1)).alias("rows"))
+        return kept
 
     def applied_ids(self) -> DataFrame | None:
         """Every request id applied so far."""
@@ -133,13 +144,19 @@ class AlarmStore:
                 .select("request_id", "received_at", "ingested_count"),
             }
             if self.latest_n is not None:
-                untouched = self.table.read_buckets(
-                    STORE, [k for k in range(self.buckets) if k not in set(touched)])
-                after = after_touched.drop(BUCKET)
-                if untouched is not None:
-                    after = untouched.select(*STORE_COLUMNS).unionByName(after)
-                datasets[LATEST] = refresh_latest(self.latest(), before, after, incoming.drop(BUCKET),
-                                                  self.latest_n)
+                old_rows = before.join(incoming.select("alarm_id"), "alarm_id", "left_semi")
+
+                def store_after() -> DataFrame:
+                    untouched = self.table.read_buckets(
+                        STORE, [k for k in range(self.buckets) if k not in set(touched)])
+                    after = after_touched.drop(BUCKET)
+                    return after if untouched is None else untouched.select(*STORE_COLUMNS).unionByName(after)
+
+                buffer, camera_rows = refresh_latest_buffer(
+                    self._buffer(), self._camera_rows(), old_rows, incoming.drop(BUCKET),
+                    self.latest_n, self.latest_depth, store_after)
+                datasets[LATEST] = buffer
+                datasets[CAMERA_ROWS] = camera_rows
             version = self.table.next_version()
             self.table.write(version, datasets, bucketed={
                 STORE: (after_touched, touched),
@@ -169,6 +186,54 @@ def refresh_latest(latest: DataFrame, before: DataFrame, after: DataFrame, incom
     return latest.join(touched, "camera_id", "left_anti").select(*cols).unionByName(recomputed.select(*cols))
 
 
+def refresh_latest_buffer(buffer: DataFrame, camera_rows: DataFrame, old_rows: DataFrame, incoming: DataFrame,
+                          n: int, depth: int, store_after) -> tuple[DataFrame, DataFrame]:
+    """Update the per-camera buffer of newest alarms (up to ``depth``) without reading the store.
+
+    The buffer always holds a prefix of each camera's alarms in recency
+    order. After an upsert, rows that were replaced leave it, and an incoming
+    row joins it when it is newer than the camera's oldest buffered row (or
+    the buffer held all of the camera's rows); the result is again a prefix.
+    Only a camera whose buffer falls short of ``min(n, its row count)`` is
+    recomputed from the store (``store_after()``), and the store is read only
+    when such a camera exists. Returns (buffer, per-camera row counts).
+    """
+    # Row counts per camera after the upsert: +1 where an alarm lands, -1 where it left.
+    moves = incoming.select("camera_id", F.lit(1).alias("d")).unionByName(
+        old_rows.select("camera_id", F.lit(-1).alias("d")))
+    rows_after = (
+        camera_rows.select("camera_id", F.col("rows").alias("d")).unionByName(moves)
+        .groupBy("camera_id").agg(F.sum("d").alias("rows"))
+        .where(F.col("rows") > 0)
+    )
+    order_key = F.struct(F.col("event_ts"), F.col("alarm_id"))
+    stats = (
+        buffer.groupBy("camera_id").agg(F.count(F.lit(1)).alias("_b"), F.min(order_key).alias("_low"))
+        .join(camera_rows, "camera_id", "left")
+        .select("camera_id", "_low", (F.col("_b") >= F.coalesce(F.col("rows"), F.lit(0))).alias("_complete"))
+    )
+    cols = ["alarm_id", "camera_id", "event_ts", "alarm_type", "metadata"]
+    surviving = buffer.select(*cols).join(incoming.select("alarm_id"), "alarm_id", "left_anti")
+    joining = (
+        incoming.select(*cols).join(stats, "camera_id", "left")
+        .where(F.col("_low").isNull() | F.col("_complete") | (order_key > F.col("_low")))
+        .select(*cols)
+    )
+    merged = latest_per_camera(surviving.unionByName(joining), depth)
+    short = (
+        merged.groupBy("camera_id").agg(F.count(F.lit(1)).alias("_b"))
+        .join(rows_after, "camera_id", "right")
+        .where(F.coalesce(F.col("_b"), F.lit(0)) < F.least(F.col("rows"), F.lit(n)))
+        .select("camera_id")
+    ).persist()
+    if short.isEmpty():
+        short.unpersist()
+        return merged, rows_after
+    rebuilt = latest_per_camera(store_after().join(short, "camera_id", "left_semi"), depth)
+    result = merged.join(short, "camera_id", "left_anti").unionByName(rebuilt)
+    return result, rows_after
+
+
 def single_item_upsert(current: DataFrame, requests: DataFrame, batch_time=None) -> DataFrame:
     """Upsert every valid item as if it were its own request (an invalid sibling does not block it)."""
     validated = _validate(_exploded_items(parsed_requests(requests)))

@@ -229,3 +229,26 @@ def test_small_batches_rewrite_only_their_buckets(spark, scratch):
     assert len(rewritten) == 1
     rows = _store_rows(store.current())
     assert len(rows) == 200 and rows["ALM-7"][2] == "y" and rows["ALM-7"][0] == "CAM-2"
+
+
+def test_latest_buffer_matches_recomputation_over_many_batches(spark, scratch):
+    """Random upserts over a few cameras, with moves and older times; the served top-N always equals a recount."""
+    import random
+    from camwatch.operators.ingest import latest_per_camera
+    rng = random.Random(11)
+    cols = "alarm_id string, camera_id string, event_ts timestamp, alarm_type string, metadata string, ingested_at timestamp"
+    base = spark.createDataFrame([(f"A{i}", f"C{i % 3}", at(i * 10), "m", None, at(0)) for i in range(30)], cols)
+    store = AlarmStore(spark, f"{scratch}/store", base, latest_n=3, buckets=4, latest_depth=4)
+    next_id = 1
+    for _ in range(6):
+        items = []
+        for _ in range(rng.randint(1, 6)):
+            alarm = f"A{rng.randint(0, 40)}"
+            camera = f"C{rng.randint(0, 3)}"
+            ts = f"2026-06-20T{rng.randint(10, 14):02d}:{rng.randint(0, 59):02d}:00Z"
+            items.append({"alarm_id": alarm, "camera_id": camera, "timestamp": ts, "alarm_type": "m"})
+        store.apply(requests(spark, [json.dumps(items)], start_id=next_id))
+        next_id += 1
+        got = sorted((r.camera_id, r.recency_rank, r.alarm_id) for r in store.latest().collect())
+        want = sorted((r.camera_id, r.recency_rank, r.alarm_id) for r in latest_per_camera(store.current(), 3).collect())
+        assert got == want
