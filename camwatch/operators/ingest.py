@@ -52,7 +52,8 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _exploded_items(parsed: DataFrame) -> DataFrame:
+def exploded_items(parsed: DataFrame) -> DataFrame:
+    """One row per item of ``parsed_requests`` output, with ``position`` and the item as a variant."""
     return parsed.select(
         "request_id", "received_at",
         F.posexplode(F.col("_items")).alias("position", "_item"),
@@ -61,11 +62,12 @@ def _exploded_items(parsed: DataFrame) -> DataFrame:
 
 def request_items(requests: DataFrame) -> DataFrame:
     """One row per submitted item: request_id, received_at, position and the item as JSON text."""
-    return _exploded_items(parsed_requests(requests)).select(
+    return exploded_items(parsed_requests(requests)).select(
         "request_id", "received_at", "position", F.to_json(F.col("_item")).alias("item"))
 
 
-def _validate(items: DataFrame) -> DataFrame:
+def validate_exploded(items: DataFrame) -> DataFrame:
+    """``exploded_items`` rows checked against the ingestion schema (see ``validate_items``)."""
     obj = _as_object(F.col("_item"))
     field = {k: F.element_at(F.col("_obj"), F.lit(k)) for k in ALLOWED_KEYS}
 
@@ -109,7 +111,7 @@ def _validate(items: DataFrame) -> DataFrame:
 
 def validate_items(requests: DataFrame) -> DataFrame:
     """Every submitted item with ``is_valid``, its sorted error codes and, when valid, typed fields."""
-    return _validate(_exploded_items(parsed_requests(requests)))
+    return validate_exploded(exploded_items(parsed_requests(requests)))
 
 
 def admit_requests(requests: DataFrame, validated: DataFrame | None = None) -> DataFrame:
@@ -121,7 +123,7 @@ def admit_requests(requests: DataFrame, validated: DataFrame | None = None) -> D
     """
     parsed = parsed_requests(requests)
     if validated is None:
-        validated = _validate(_exploded_items(parsed))
+        validated = validate_exploded(exploded_items(parsed))
     per_request = validated.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("errors")))).alias("_codes"),

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from camwatch.operators.ingest import (
     STATUS_ACCEPTED,
     STORE_COLUMNS,
-    _exploded_items,
-    _validate,
+    exploded_items,
+    validate_exploded,
     accepted_items,
     admit_requests,
     latest_arrivals,
@@ -118,7 +118,7 @@ class AlarmStore:
         try:
             if parsed.isEmpty():
                 return Applied(None, self.current())
-            validated = _validate(_exploded_items(parsed)).persist()
+            validated = validate_exploded(exploded_items(parsed)).persist()
             admitted = admit_requests(fresh, validated).persist()
             incoming = latest_arrivals(accepted_items(validated, admitted)).withColumn(
                 BUCKET, hash_bucket("alarm_id", self.buckets)).persist()
@@ -236,5 +236,5 @@ def refresh_latest_buffer(buffer: DataFrame, camera_rows: DataFrame, old_rows: D
 
 def single_item_upsert(current: DataFrame, requests: DataFrame, batch_time=None) -> DataFrame:
     """Upsert every valid item as if it were its own request (an invalid sibling does not block it)."""
-    validated = _validate(_exploded_items(parsed_requests(requests)))
+    validated = validate_exploded(exploded_items(parsed_requests(requests)))
     return upsert_alarms(current, latest_arrivals(validated), batch_time)
