@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a reference result as multisets of rows."""
+"""Comparing a Spark result with an expected result as multisets of rows."""
 
 from __future__ import annotations
 
