@@ -184,34 +184,43 @@ def exact_percentiles(times: DataFrame, quantiles=(0.5, 0.95)) -> DataFrame:
     """Per customer, continuous percentiles of valid (>= 0) dispatch times, rounded to 2 decimals.
 
     The values are ranked once across the cluster (range-partitioned, so one
-    large customer spans many tasks); each quantile then needs only the two
-    ranked values around position q*(k-1), fetched by an equi-join on rank.
+    large customer spans many tasks). Each quantile needs only the two ranked
+    values around position q*(k-1): those ranks, for every quantile, form one
+    small table (four rows per customer) that meets the ranked values in a
+    single join.
     """
     valid = times.where(F.col("dispatch_us") >= 0).select("customer_id", "dispatch_us")
     ranked = with_gapless_index(valid, ["customer_id", "dispatch_us"], index_col="_g")
     firsts = ranked.groupBy("customer_id").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("_k"))
-    ranked = ranked.join(firsts, "customer_id").select(
-        "customer_id", (F.col("_g") - F.col("_first")).alias("_rank"), "dispatch_us")
-    out = firsts.select("customer_id", "_k")
+    wanted = []
     for q in quantiles:
         hundredths = int(round(q * 100))
-        name = f"p{hundredths}_dispatch_seconds"
         pos100 = (F.col("_k") - 1) * F.lit(hundredths)  # position q*(k-1), times 100
-        targets = firsts.select(
-            "customer_id",
-            F.floor(pos100 / 100).cast("long").alias("_lo"),
-            F.pmod(pos100, F.lit(100)).alias("_frac100"),
-            (F.col("_k") - 1).alias("_last"),
-        ).withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_last")))
-        lo = ranked.select("customer_id", F.col("_rank").alias("_lo"), F.col("dispatch_us").alias("_vlo"))
-        hi = ranked.select("customer_id", F.col("_rank").alias("_hi"), F.col("dispatch_us").alias("_vhi"))
-        x100 = F.col("_vlo") * 100 + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac100")
-        value = (
-            targets.join(lo, ["customer_id", "_lo"]).join(hi, ["customer_id", "_hi"])
-            .select("customer_id", _round_micros_to_centiseconds(x100).alias(name))
-        )
-        out = out.join(value, "customer_id", "left")
-    return out.drop("_k")
+        lo = F.floor(pos100 / 100).cast("long")
+        base = firsts.select("customer_id", "_first", "_k", F.lit(hundredths).alias("_q"),
+                            F.pmod(pos100, F.lit(100)).alias("_frac100"), lo.alias("_lo"))
+        wanted.append(base.select("*", F.col("_lo").alias("_rank"), F.lit("lo").alias("_side")))
+        wanted.append(base.select("*", F.least(F.col("_lo") + 1, F.col("_k") - 1).alias("_rank"),
+                                  F.lit("hi").alias("_side")))
+    targets = wanted[0]
+    for extra in wanted[1:]:
+        targets = targets.unionByName(extra)
+    picked = (
+        targets.withColumn("_g", F.col("_first") + F.col("_rank"))
+        .join(ranked.select("_g", "dispatch_us"), "_g")
+        .groupBy("customer_id", "_q", "_frac100")
+        .agg(F.max(F.when(F.col("_side") == "lo", F.col("dispatch_us"))).alias("_vlo"),
+             F.max(F.when(F.col("_side") == "hi", F.col("dispatch_us"))).alias("_vhi"))
+    )
+    x100 = F.col("_vlo") * 100 + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac100")
+    values = picked.groupBy("customer_id").pivot("_q", [int(round(q * 100)) for q in quantiles]).agg(
+        F.first(_round_micros_to_centiseconds(x100)))
+    out = firsts.select("customer_id")
+    for q in quantiles:
+        h = int(round(q * 100))
+        out = out.join(values.select("customer_id", F.col(str(h)).alias(f"p{h}_dispatch_seconds")),
+                       "customer_id", "left")
+    return out
 
 
 def dispatch_percentiles(dispositions: DataFrame, alarms: DataFrame, cameras: DataFrame,
