@@ -4,7 +4,8 @@ predicted AS (
     SELECT DISTINCT a.camera_id FROM alarms a JOIN model_predictions p ON p.alarm_id = a.alarm_id
 ), confirmed AS (
     SELECT DISTINCT a.camera_id FROM alarms a JOIN dispositions d ON d.alarm_id = a.alarm_id, anchor
-    WHERE d.outcome = 'true_alarm' AND a.alarm_ts >= anchor.a - INTERVAL 14 DAY AND a.alarm_ts <= anchor.a
+    WHERE d.outcome = 'true_alarm' AND epoch_us(a.alarm_ts) >= epoch_us(anchor.a) - 14 * 86400000000
+      AND a.alarm_ts <= anchor.a
 )
 SELECT c.camera_id, c.camera_name, s.site_id, s.site_name, s.customer_id, s.customer_name
 FROM predicted p JOIN cameras c ON c.camera_id = p.camera_id JOIN sites s ON s.site_id = c.site_id
