@@ -30,8 +30,14 @@ def month_start(ts: Column) -> Column:
 
 
 def enrich_dispositions(dispositions: DataFrame, alarms: DataFrame, created_at=None) -> tuple[DataFrame, DataFrame]:
-    """(store rows, orphans): dispositions with camera, alarm time and month; and those matching no alarm."""
-    located = alarm_locations(alarms)
+    """(store rows, orphans): dispositions with camera, alarm time and month; and those matching no alarm.
+
+    Alarms are first cut to the ids the dispositions name (a semi-join, which
+    Spark broadcasts when the dispositions are a small micro-batch), so only
+    matched alarms are de-duplicated rather than the whole alarms table.
+    """
+    wanted = dispositions.select("alarm_id").distinct()
+    located = alarm_locations(alarms.join(wanted, "alarm_id", "left_semi"))
     stamp = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
     rows = (
         dispositions.join(located, "alarm_id")
