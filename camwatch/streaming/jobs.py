@@ -9,7 +9,7 @@ is consumed; pass ``once=False`` to keep it running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from camwatch.operators.events import (
     DAY_MICROS,
     anomalous_cameras,
     camera_period_counts,
-    group_events,
+    with_bucket_context,
 )
 from camwatch.operators.feed import type_feed
 from camwatch.operators.trailing import trailing_counts
@@ -97,35 +97,102 @@ def group_events_stream(alarms: DataFrame, sink_path: str, checkpoint: str, thre
     return run(_trigger(writer, once).start(), once)
 
 
+def event_starts(times: DataFrame, threshold_seconds: float, bucket_us: int) -> DataFrame:
+    """Times (camera_id, ``_us``) that start an event: no time of the camera in [t - T, t).
+
+    Works per (camera, bucket) with copies of the previous bucket's last T as
+    context, so a busy camera spans many tasks.
+    """
+    t_us = micros_from_seconds(threshold_seconds)
+    tagged = with_bucket_context(times, "_us", bucket_us, t_us)
+    ordered = Window.partitionBy("camera_id", "_bucket").orderBy("_us")
+    prev = F.lag("_us").over(ordered)
+    own = F.col("_bucket") == F.col("_own_bucket")
+    return (tagged.withColumn("_starts", own & (prev.isNull() | (F.col("_us") - prev > t_us)))
+            .where(F.col("_starts")).select("camera_id", "_us"))
+
+
 def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, threshold_seconds: float = 60,
-                         recent_days: int = 7, prior_days: int = 30, once: bool = True) -> StreamingQuery:
+                         recent_days: int = 7, prior_days: int = 30, bucket_seconds: int = 3_600,
+                         once: bool = True) -> StreamingQuery:
     """Keep the anomalous-camera table current as feed rows arrive in any order.
 
-    State is a versioned table of distinct (camera, alarm time) pairs — all
-    that event starts depend on — pruned to the span that can still matter:
-    times at or after (latest time - 37 days - T). Each micro-batch merges its
-    rows into the state and replaces the flag table, so a camera that stops
-    meeting a rule disappears. No row is refused for lateness.
+    State, bucketed by hour: the distinct (camera, time) pairs that event
+    starts depend on, and the event starts themselves. A micro-batch rewrites
+    the time buckets it received rows in and recomputes starts only for those
+    hours and the hour after each (a new row can end the next hour's first
+    event), with the hour before as context. Hours older than the latest time
+    minus 37 days (and T, for times) leave the tables whole. The flag table is
+    then rebuilt from the retained starts, so a camera that stops meeting a
+    rule disappears. No row is refused for lateness: rows too old to affect
+    any period are simply outside the kept span.
     """
     table = VersionedTable(feed.sparkSession, state_root)
-    horizon = (recent_days + prior_days) * DAY_MICROS + micros_from_seconds(threshold_seconds)
+    b_us = micros_from_seconds(bucket_seconds)
+    t_us = micros_from_seconds(threshold_seconds)
+    if t_us >= b_us:
+        raise ValueError("threshold must be shorter than a bucket")
+    span_us = (recent_days + prior_days) * DAY_MICROS
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+    def hour(col: str = "_us"):
+        return F.floor(F.col(col) / F.lit(b_us)).cast("long")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure_session(spark)
-        rows = type_feed(batch, on_error="fail").alarms.select("camera_id", "alarm_ts")
-        state = table.read("times")
-        merged = rows if state is None else state.unionByName(rows)
-        merged = merged.distinct()
-        newest = merged.agg(F.max("alarm_ts").alias("anchor"))
-        kept = (merged.crossJoin(F.broadcast(newest))  # one row
-                .where(F.unix_micros("alarm_ts") >= F.unix_micros("anchor") - F.lit(horizon))
-                .select("camera_id", "alarm_ts")).checkpoint(eager=True)
-        flags = anomalous_cameras(
-            camera_period_counts(group_events(kept.withColumn("alarm_type", F.lit("")), threshold_seconds),
-                                 kept.agg(F.max("alarm_ts").alias("anchor")), recent_days, prior_days),
-            recent_days=recent_days, prior_days=prior_days)
-        table.write(table.next_version(), {"times": kept, "flags": flags})
+        done = table.read("batches")
+        if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
+            return  # replay of a micro-batch already published
+        rows = (type_feed(batch, on_error="fail").alarms
+                .select("camera_id", F.unix_micros("alarm_ts").alias("_us")).distinct()
+                .withColumn(BUCKET, hour())).persist()
+        try:
+            prev_anchor = table.read("anchor")
+            batch_max = rows.agg(F.max("_us").alias("_a"))
+            anchor_df = batch_max if prev_anchor is None else prev_anchor.unionByName(batch_max)
+            anchor = anchor_df.agg(F.max("_a")).first()[0]
+            if anchor is None:
+                return
+            arrived = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())  # hours in this batch
+            affected = sorted(set(arrived) | {h + 1 for h in arrived})
+            context = sorted(set(affected) | {h - 1 for h in affected})
+            old_times = table.read_buckets("times", context)
+            merged = rows.select("camera_id", "_us")
+            if old_times is not None:
+                merged = old_times.select("camera_id", "_us").unionByName(merged)
+            merged = merged.distinct().withColumn(BUCKET, hour())
+            keep_times_from = (anchor - span_us - t_us) // b_us
+            keep_starts_from = (anchor - span_us) // b_us
+            stored_times = table.bucket_paths("times") or {}
+            stored_starts = table.bucket_paths("starts") or {}
+            new_times = merged.where(F.col(BUCKET).isin(arrived) & (F.col(BUCKET) >= keep_times_from))
+            starts = (event_starts(merged.select("camera_id", "_us"), threshold_seconds, b_us)
+                      .withColumn(BUCKET, hour())
+                      .where(F.col(BUCKET).isin(affected) & (F.col(BUCKET) >= keep_starts_from)))
+            expired_times = [h for h in stored_times if h < keep_times_from]
+            expired_starts = [h for h in stored_starts if h < keep_starts_from]
+            starts_now = table.read_buckets("starts", [h for h in stored_starts
+                                                       if h >= keep_starts_from and h not in set(affected)])
+            all_starts = starts.select("camera_id", "_us")
+            if starts_now is not None:
+                all_starts = starts_now.select("camera_id", "_us").unionByName(all_starts)
+            anchor_row = spark.range(1).select(F.lit(anchor).cast("long").alias("_a"))
+            flags = anomalous_cameras(
+                camera_period_counts(all_starts.select("camera_id", F.timestamp_micros("_us").alias("start")),
+                                     anchor_row.select(F.timestamp_micros("_a").alias("anchor")),
+                                     recent_days, prior_days),
+                recent_days=recent_days, prior_days=prior_days)
+            marker = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+            table.write(table.next_version(), {
+                "flags": flags,
+                "anchor": anchor_row,
+                "batches": marker if done is None else done.unionByName(marker),
+            }, bucketed={
+                "times": (new_times, sorted(set(arrived) | set(expired_times))),
+                "starts": (starts, sorted(set(affected) | set(expired_starts))),
+            })
+        finally:
+            rows.unpersist()
 
     writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, once).start(), once)
