@@ -12,6 +12,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from camwatch.sources.versioned import VersionedTable
+
 STORE_COLUMNS = [
     "disposition_id", "alarm_id", "camera_id", "alarm_ts", "outcome", "operator_id",
     "acknowledged_at", "dispatched_at", "created_at", "alarm_month",
@@ -49,18 +51,50 @@ def enrich_dispositions(dispositions: DataFrame, alarms: DataFrame, created_at=N
     return rows, orphans
 
 
-def write_store(rows: DataFrame, path: str, mode: str = "overwrite", extra_partition: str | None = None) -> None:
-    """Write store rows partitioned by month, each month's files sorted by camera and time.
+def write_store(rows: DataFrame, path: str) -> None:
+    """Write store rows to a new folder, partitioned by month, each month's files sorted by camera and time.
 
     Range-partitioning on (month, camera, time) gives several evenly sized
     files per busy month instead of one task per month.
     """
-    parts = ["alarm_month"] + ([extra_partition] if extra_partition else [])
     ordered = rows.repartitionByRange("alarm_month", "camera_id", "alarm_ts").sortWithinPartitions(
         "alarm_month", "camera_id", "alarm_ts")
-    (ordered.write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic" if extra_partition else "static")
-     .partitionBy(*parts).parquet(path))
+    ordered.write.mode("error").partitionBy("alarm_month").parquet(path)
+
+
+def publish_store(spark, root: str, rows: DataFrame, orphans: DataFrame, version: int | None = None) -> int | None:
+    """Publish store rows and their orphan report as one version of the store at ``root``.
+
+    A full build publishes the next version, which replaces the store for
+    readers; a stream publishes one version per micro-batch (``version``),
+    and a version already published is skipped, so a replay stores nothing
+    twice. Returns the version written, or None when skipped.
+    """
+    table = VersionedTable(spark, root)
+    v = table.next_version() if version is None else version
+    if table.is_published(v):
+        return None
+    table.write(v, {}, writers={
+        "store": lambda path: write_store(rows, path),
+        "orphans": lambda path: orphans.write.mode("error").parquet(path),
+    })
+    return v
+
+
+def read_published_store(spark, root: str, keep_from=None, appended: bool = False) -> DataFrame:
+    """The store at ``root``: the latest build, or with ``appended`` the union of every published batch."""
+    table = VersionedTable(spark, root)
+    df = table.read_all("store") if appended else table.read("store")
+    if df is None:
+        raise FileNotFoundError(f"no published disposition store at {root}")
+    if keep_from is not None:
+        df = df.where(F.col("alarm_month") >= F.lit(keep_from).cast("date"))
+    return df.select(*STORE_COLUMNS)
+
+
+def read_published_orphans(spark, root: str, appended: bool = False) -> DataFrame | None:
+    table = VersionedTable(spark, root)
+    return table.read_all("orphans") if appended else table.read("orphans")
 
 
 def read_store(spark, path: str, keep_from=None) -> DataFrame:

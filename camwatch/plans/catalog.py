@@ -180,30 +180,28 @@ def relational_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- disposition store -------------------------------------------------------
 
-def build_disposition_store(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Write the monthly disposition store and its orphan report; return both paths."""
+def build_disposition_store(spark: SparkSession, data_dir: str) -> str:
+    """Publish the monthly disposition store and its orphan report; return the store's root."""
     t = _tables(spark, data_dir)
     root = scratch_dir(spark, "disposition_store")
     rows, orphans = disp.enrich_dispositions(t["dispositions"], t["alarms"])
-    disp.write_store(rows, f"{root}/store")
-    orphans.write.mode("error").parquet(f"{root}/orphans")
-    return f"{root}/store", f"{root}/orphans"
+    disp.publish_store(spark, root, rows, orphans)
+    return root
 
 
 def disposition_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _ = build_disposition_store(spark, data_dir)
-    return disp.read_store(spark, store)
+    return disp.read_published_store(spark, build_disposition_store(spark, data_dir))
 
 
 def expire_disposition_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _ = build_disposition_store(spark, data_dir)
-    return disp.read_store(spark, store, keep_from=disp.first_kept_month(RETENTION_AS_OF, 24))
+    root = build_disposition_store(spark, data_dir)
+    return disp.read_published_store(spark, root, keep_from=disp.first_kept_month(RETENTION_AS_OF, 24))
 
 
 def lookup_camera_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
-    store, _ = build_disposition_store(spark, data_dir)
+    root = build_disposition_store(spark, data_dir)
     camera, start, end = LOOKUP
-    return disp.lookup_dispositions(disp.read_store(spark, store), camera, _ts(start), _ts(end))
+    return disp.lookup_dispositions(disp.read_published_store(spark, root), camera, _ts(start), _ts(end))
 
 
 # ---- ingestion ----------------------------------------------------------------
@@ -317,6 +315,5 @@ def disposition_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_dir(spark, "disposition_stream")
     dispositions = streams.read_stream(spark, "dispositions", data_dir, "dispositions.parquet")
     alarms = read_table(spark, data_dir, "alarms")
-    streams.disposition_store_stream(dispositions, alarms, f"{root}/store", f"{root}/orphans",
-                                     f"{root}/checkpoint")
-    return streams.read_disposition_stream_store(spark, f"{root}/store")
+    streams.disposition_store_stream(dispositions, alarms, f"{root}/store", f"{root}/checkpoint")
+    return disp.read_published_store(spark, f"{root}/store", appended=True)

@@ -1,6 +1,6 @@
 """Versioned Parquet tables: each write is a new numbered version, visible only once complete.
 
-A version lives in ``<root>/v=<n>/`` and may hold several datasets (for
+A version lives in ``<root>/version-<n>/`` and may hold several datasets (for
 example the store and the ids of the requests it applied). It is published
 by a ``_COMMITTED`` marker written after all its datasets are complete, so a
 reader never sees a half-written version and a crash leaves only an
@@ -21,7 +21,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^version-(\d+)(?:\.(\d+))?$")  # version-<n>[.<attempt>]
 MARKER = "_COMMITTED"
 BUCKET = "bucket"
 _BUCKET_DIR = re.compile(r"^bucket=(\d+)$")
@@ -41,26 +41,34 @@ class VersionedTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:010d}"
-
-    def committed_versions(self) -> list[int]:
+    def _folders(self) -> list[tuple[int, str, bool]]:
+        """(version, folder, published) for every version folder, including unpublished attempts."""
         root = self._Path(self.root)
         if not self._fs.exists(root):
             return []
         found = []
         for status in self._fs.listStatus(root):
             m = _VERSION.match(status.getPath().getName())
-            if m and self._fs.exists(self._Path(f"{status.getPath().toString()}/{MARKER}")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+            if m:
+                folder = status.getPath().toString()
+                found.append((int(m.group(1)), folder, self._fs.exists(self._Path(f"{folder}/{MARKER}"))))
+        return found
+
+    def _published(self) -> dict[int, str]:
+        return {v: folder for v, folder, ok in sorted(self._folders()) if ok}
+
+    def version_path(self, version: int) -> str:
+        """The folder of a published version, or the folder a first attempt at it would use."""
+        return self._published().get(version, f"{self.root}/version-{version:010d}")
+
+    def committed_versions(self) -> list[int]:
+        return sorted(self._published())
+
+    def is_published(self, version: int) -> bool:
+        return version in self._published()
 
     def _all_versions(self) -> list[int]:
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        return sorted(int(m.group(1)) for m in
-                      (_VERSION.match(st.getPath().getName()) for st in self._fs.listStatus(root)) if m)
+        return sorted({v for v, _, _ in self._folders()})
 
     def next_version(self) -> int:
         """A version number above every existing folder, published or not."""
@@ -79,9 +87,17 @@ class VersionedTable:
 
     def read_all(self, dataset: str) -> DataFrame | None:
         """Union of ``dataset`` over every committed version that wrote it."""
-        paths = [f"{self.version_path(v)}/{dataset}" for v in self.committed_versions()
-                 if self._fs.exists(self._Path(f"{self.version_path(v)}/{dataset}"))]
-        return self.spark.read.parquet(*paths) if paths else None
+        paths = [f"{folder}/{dataset}" for _, folder in sorted(self._published().items())
+                 if self._fs.exists(self._Path(f"{folder}/{dataset}"))]
+        if not paths:
+            return None
+        # Each version is read on its own so that partition folders inside it
+        # (such as alarm_month=...) are discovered per version.
+        frames = [self.spark.read.parquet(p) for p in paths]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame, allowMissingColumns=True)
+        return out
 
     def bucket_paths(self, dataset: str, version: int | None = None) -> dict[int, str] | None:
         """Bucket number to folder for a bucketed dataset; None before its first version."""
@@ -111,20 +127,30 @@ class VersionedTable:
         return self.spark.read.parquet(*wanted)
 
     def write(self, version: int, datasets: dict[str, DataFrame],
-              bucketed: dict[str, tuple[DataFrame, list[int]]] | None = None) -> str:
+              bucketed: dict[str, tuple[DataFrame, list[int]]] | None = None,
+              writers: dict | None = None) -> str:
         """Write every dataset of ``version`` into a new folder, then publish it.
 
         ``bucketed`` maps a dataset to (rows with a ``bucket`` column, the
         buckets those rows replace); other buckets keep the folders the
-        previous version's manifest names. Fails if the folder exists; take
-        ``next_version()`` for a fresh one.
+        previous version's manifest names. ``writers`` maps a dataset to a
+        function ``write(path)`` for datasets with their own layout (for
+        example partitioned by month). Fails if the version is published; an
+        unpublished earlier attempt is left as it is and a new attempt folder
+        is used.
         """
-        base = self.version_path(version)
+        if self.is_published(version):
+            raise FileExistsError(f"version {version} of {self.root} is already published")
+        base = f"{self.root}/version-{version:010d}"
+        attempt = 0
+        while self._fs.exists(self._Path(base)):
+            attempt += 1
+            base = f"{self.root}/version-{version:010d}.{attempt}"
         marker = self._Path(f"{base}/{MARKER}")
-        if self._fs.exists(self._Path(base)):
-            raise FileExistsError(f"version {version} of {self.root} already exists")
         for name, df in datasets.items():
             df.write.mode("error").parquet(f"{base}/{name}")
+        for name, write in (writers or {}).items():
+            write(f"{base}/{name}")
         for name, (df, replaced) in (bucketed or {}).items():
             folder = f"{base}/{name}"
             # Rebalance groups each bucket's rows into few files and, under adaptive

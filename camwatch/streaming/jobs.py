@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from camwatch.functions.numeric import micros_from_seconds
-from camwatch.operators.dispositions import STORE_COLUMNS as DISPOSITION_STORE_COLUMNS
-from camwatch.operators.dispositions import enrich_dispositions, write_store
+from camwatch.operators.dispositions import enrich_dispositions, publish_store
 from camwatch.operators.events import (
     DAY_MICROS,
     anomalous_cameras,
@@ -252,26 +251,20 @@ def read_trailing_counts_state(spark: SparkSession, state_root: str) -> DataFram
         "alarm_id", "camera_id", "alarm_ts", "trailing_count")
 
 
-def disposition_store_stream(dispositions: DataFrame, alarms: DataFrame, store_path: str, orphans_path: str,
-                             checkpoint: str, once: bool = True) -> StreamingQuery:
+def disposition_store_stream(dispositions: DataFrame, alarms: DataFrame, store_root: str, checkpoint: str,
+                             once: bool = True) -> StreamingQuery:
     """Append streamed dispositions, enriched from the alarms table, into the monthly store.
 
-    Each micro-batch writes into (alarm_month, batch_id) partitions with
-    dynamic overwrite, so a replayed batch rewrites its own partitions and
-    never stores a disposition twice. Dispositions matching no alarm go to
-    ``orphans_path``, also keyed by batch.
+    Each micro-batch is published as its own store version, numbered by the
+    batch id, holding its rows (by month) and the dispositions that matched
+    no alarm. A replayed batch finds its version published and writes
+    nothing, so no disposition is stored twice. Read the result with
+    ``read_published_store(spark, store_root, appended=True)``.
     """
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         configure_session(batch.sparkSession)
         rows, orphans = enrich_dispositions(batch, alarms)
-        tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_store(tagged, store_path, mode="overwrite", extra_partition="batch_id")
-        (orphans.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(orphans_path))
+        publish_store(batch.sparkSession, store_root, rows, orphans, version=batch_id + 1)
 
     writer = dispositions.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, once).start(), once)
-
-
-def read_disposition_stream_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*DISPOSITION_STORE_COLUMNS)

@@ -222,10 +222,10 @@ def test_small_batches_rewrite_only_their_buckets(spark, scratch):
     item = {"alarm_id": "ALM-7", "camera_id": "CAM-2", "timestamp": "2026-06-20T13:00:00Z", "alarm_type": "x"}
     first = store.apply(requests(spark, [json.dumps(item)])).version
     paths = store.table.bucket_paths("store")
-    assert len(paths) == 16 and all(f"v={first:010d}" in p for p in paths.values())
+    assert len(paths) == 16 and all(f"version-{first:010d}" in p for p in paths.values())
     second = store.apply(requests(spark, [json.dumps(dict(item, alarm_type="y"))], start_id=2)).version
     paths = store.table.bucket_paths("store")
-    rewritten = [k for k, p in paths.items() if f"v={second:010d}" in p]
+    rewritten = [k for k, p in paths.items() if f"version-{second:010d}" in p]
     assert len(rewritten) == 1
     rows = _store_rows(store.current())
     assert len(rows) == 200 and rows["ALM-7"][2] == "y" and rows["ALM-7"][0] == "CAM-2"

@@ -40,9 +40,9 @@ def test_reports_read_only_needed_columns(spark, data_root):
 
 def test_lookup_prunes_months(spark, data_root, scratch):
     t = load_tables(spark, f"{data_root}/sf0.001")
-    rows, _ = disp.enrich_dispositions(t["dispositions"], t["alarms"])
-    disp.write_store(rows, f"{scratch}/store")
-    store = disp.read_store(spark, f"{scratch}/store")
+    rows, orphans = disp.enrich_dispositions(t["dispositions"], t["alarms"])
+    disp.publish_store(spark, f"{scratch}/store", rows, orphans)
+    store = disp.read_published_store(spark, f"{scratch}/store")
     found = disp.lookup_dispositions(store, 7, "2026-06-01T00:00:00Z", "2026-06-15T00:00:00Z")
     plan = _plan(found)
     assert "PartitionFilters: [isnotnull(alarm_month" in plan or re.search(r"PartitionFilters: \[.*alarm_month", plan)
