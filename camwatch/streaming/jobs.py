@@ -113,23 +113,26 @@ def event_starts(times: DataFrame, threshold_seconds: float, bucket_us: int) ->
 
 def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, threshold_seconds: float = 60,
                          recent_days: int = 7, prior_days: int = 30, bucket_seconds: int = 3_600,
-                         once: bool = True) -> StreamingQuery:
+                         state_bucket_seconds: int = 86_400, once: bool = True) -> StreamingQuery:
     """Keep the anomalous-camera table current as feed rows arrive in any order.
 
-    State, bucketed by hour: the distinct (camera, time) pairs that event
-    starts depend on, and the event starts themselves. A micro-batch rewrites
-    the time buckets it received rows in and recomputes starts only for those
-    hours and the hour after each (a new row can end the next hour's first
-    event), with the hour before as context. Hours older than the latest time
-    minus 37 days (and T, for times) leave the tables whole. The flag table is
+    State, bucketed by time (``state_bucket_seconds``, a day by default): the
+    distinct (camera, time) pairs that event starts depend on, and the event
+    starts themselves. A micro-batch rewrites the buckets it received rows in
+    and recomputes starts only for those and the bucket after each (a new
+    row can end the next bucket's first event), with the bucket before as
+    context; the computation itself runs per (camera, ``bucket_seconds``).
+    Buckets older than the latest time minus 37 days (and T, for times)
+    leave the tables whole. The flag table is
     then rebuilt from the retained starts, so a camera that stops meeting a
     rule disappears. No row is refused for lateness: rows too old to affect
     any period are simply outside the kept span.
     """
     table = VersionedTable(feed.sparkSession, state_root)
-    b_us = micros_from_seconds(bucket_seconds)
+    b_us = micros_from_seconds(state_bucket_seconds)
+    compute_us = micros_from_seconds(bucket_seconds)
     t_us = micros_from_seconds(threshold_seconds)
-    if t_us >= b_us:
+    if t_us >= min(b_us, compute_us):
         raise ValueError("threshold must be shorter than a bucket")
     span_us = (recent_days + prior_days) * DAY_MICROS
 
@@ -145,6 +148,7 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
         rows = (type_feed(batch, on_error="fail").alarms
                 .select("camera_id", F.unix_micros("alarm_ts").alias("_us")).distinct()
                 .withColumn(BUCKET, hour())).persist()
+        held = [rows]  # batch-scoped caches, released when the batch is published
         try:
             prev_anchor = table.read("anchor")
             batch_max = rows.agg(F.max("_us").alias("_a"))
@@ -159,15 +163,17 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
             merged = rows.select("camera_id", "_us")
             if old_times is not None:
                 merged = old_times.select("camera_id", "_us").unionByName(merged)
-            merged = merged.distinct().withColumn(BUCKET, hour())
+            merged = merged.distinct().withColumn(BUCKET, hour()).persist()
+            held.append(merged)
             keep_times_from = (anchor - span_us - t_us) // b_us
             keep_starts_from = (anchor - span_us) // b_us
             stored_times = table.bucket_paths("times") or {}
             stored_starts = table.bucket_paths("starts") or {}
             new_times = merged.where(F.col(BUCKET).isin(arrived) & (F.col(BUCKET) >= keep_times_from))
-            starts = (event_starts(merged.select("camera_id", "_us"), threshold_seconds, b_us)
+            starts = (event_starts(merged.select("camera_id", "_us"), threshold_seconds, compute_us)
                       .withColumn(BUCKET, hour())
-                      .where(F.col(BUCKET).isin(affected) & (F.col(BUCKET) >= keep_starts_from)))
+                      .where(F.col(BUCKET).isin(affected) & (F.col(BUCKET) >= keep_starts_from))).persist()
+            held.append(starts)
             expired_times = [h for h in stored_times if h < keep_times_from]
             expired_starts = [h for h in stored_starts if h < keep_starts_from]
             starts_now = table.read_buckets("starts", [h for h in stored_starts
@@ -191,25 +197,29 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
                 "starts": (starts, sorted(set(affected) | set(expired_starts))),
             })
         finally:
-            rows.unpersist()
+            for df in held:
+                df.unpersist()
 
     writer = feed.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, once).start(), once)
 
 
 def trailing_counts_stream(alarms: DataFrame, state_root: str, checkpoint: str, window_seconds: float = 60.0,
-                           bucket_seconds: int = 3_600, once: bool = True) -> StreamingQuery:
+                           bucket_seconds: int = 3_600, state_bucket_seconds: int = 86_400,
+                           once: bool = True) -> StreamingQuery:
     """Keep every alarm's trailing count current as alarms stream in, late rows included.
 
-    The state is a table bucketed by time (one bucket per ``bucket_seconds``).
-    A new row changes counts of its camera's rows up to W after it, so a
-    micro-batch reads the buckets that received rows, the bucket after each
-    (W is shorter than a bucket) and the bucket before as context, recounts
-    the first two kinds, and publishes only those buckets; every other bucket
-    carries over untouched.
+    The state is a table bucketed by time (one bucket per
+    ``state_bucket_seconds``; smaller buckets mean smaller rewrites per
+    micro-batch but more folders). A new row changes counts of its camera's
+    rows up to W after it, so a micro-batch reads the buckets that received
+    rows, the bucket after each (W is shorter than a bucket) and the bucket
+    before as context, recounts the first two kinds (split into
+    ``bucket_seconds`` pieces per camera), and publishes only those buckets;
+    every other bucket carries over untouched.
     """
     table = VersionedTable(alarms.sparkSession, state_root)
-    b_us = micros_from_seconds(bucket_seconds)
+    b_us = micros_from_seconds(state_bucket_seconds)
     if micros_from_seconds(window_seconds) >= b_us:
         raise ValueError("window must be shorter than a bucket")
 

@@ -131,3 +131,40 @@ def test_rebuild_replaces_the_store(spark, data_dir, scratch):
     for _ in range(2):
         disp.publish_store(spark, f"{scratch}/built", rows, orphans)
     assert disp.read_published_store(spark, f"{scratch}/built").count() == rows.count()
+
+
+def test_anomaly_flags_stream_with_late_rows_expiry_and_hour_edges(spark, scratch):
+    import random
+    from datetime import datetime, timedelta, timezone
+    from camwatch.sources.tables import ALARM_FEED
+    rng = random.Random(21)
+    end = datetime(2026, 6, 14, 23, 0, tzinfo=timezone.utc)
+    rows = []
+
+    def add(camera, when):
+        rows.append((f"ALM-{len(rows)}", when.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), camera, "motion"))
+
+    for day in range(70):
+        when = end - timedelta(days=day)
+        rate = {"CAM-X": 2 if day >= 7 else 9, "CAM-Y": 6 if day >= 7 else 0, "CAM-Z": 0 if day >= 7 else 4}
+        for camera, n in rate.items():
+            for _ in range(n):
+                add(camera, when - timedelta(seconds=rng.randint(0, 80_000)))
+    # Chains across hour and day edges: 59:30 and 00:20 are 50 s apart, so the second is not a start.
+    for day in (1, 3, 20):
+        for edge in ((end - timedelta(days=day)).replace(minute=0, second=0, microsecond=0),
+                     (end - timedelta(days=day)).replace(hour=0, minute=0, second=0, microsecond=0)):
+            add("CAM-X", edge - timedelta(seconds=30))
+            add("CAM-X", edge + timedelta(seconds=20))
+    rng.shuffle(rows)
+    src = f"{scratch}/feed"
+    chunk = len(rows) // 4 + 1
+    for i in range(4):
+        spark.createDataFrame(rows[i * chunk:(i + 1) * chunk], ALARM_FEED).coalesce(1).write.parquet(f"{src}/part-{i}")
+    stream = streams.read_stream(spark, "alarm_feed", f"{src}/part-*", max_files_per_trigger=1)
+    streams.anomaly_flags_stream(stream, f"{scratch}/state", f"{scratch}/ckpt", 60)
+    got = VersionedTable(spark, f"{scratch}/state").read("flags")
+    typed = type_feed(spark.createDataFrame(rows, ALARM_FEED)).alarms
+    expected = ev.anomalous_cameras(ev.camera_period_counts(ev.group_events(typed, 60), ev.feed_anchor(typed)))
+    _same(got, expected)
+    assert {r.camera_id for r in got.collect()} == {"CAM-X", "CAM-Y", "CAM-Z"}
