@@ -114,14 +114,17 @@ def validate_items(requests: DataFrame) -> DataFrame:
     return validate_exploded(exploded_items(parsed_requests(requests)))
 
 
-def admit_requests(requests: DataFrame, validated: DataFrame | None = None) -> DataFrame:
+def admit_requests(requests: DataFrame, validated: DataFrame | None = None,
+                   parsed: DataFrame | None = None) -> DataFrame:
     """One row per distinct request: status, item_count, ingested_count, reasons, received_at.
 
     A request is ``accepted`` only if every item is valid; ``empty`` for an
     empty array; ``invalid`` (reason ``malformed``) when the body is not a JSON
-    object or array, else with its items' error codes.
+    object or array, else with its items' error codes. ``validated`` and
+    ``parsed`` may be passed when already computed for the same requests.
     """
-    parsed = parsed_requests(requests)
+    if parsed is None:
+        parsed = parsed_requests(requests)
     if validated is None:
         validated = validate_exploded(exploded_items(parsed))
     per_request = validated.groupBy("request_id").agg(

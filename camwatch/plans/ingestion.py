@@ -119,7 +119,7 @@ class AlarmStore:
             if parsed.isEmpty():
                 return Applied(None, self.current())
             validated = validate_exploded(exploded_items(parsed)).persist()
-            admitted = admit_requests(fresh, validated).persist()
+            admitted = admit_requests(fresh, validated, parsed).persist()
             incoming = latest_arrivals(accepted_items(validated, admitted)).withColumn(
                 BUCKET, hash_bucket("alarm_id", self.buckets)).persist()
             if self.table.bucket_paths(STORE) is None:
