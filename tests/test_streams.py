@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from camwatch.compare import diff_rows
@@ -21,7 +22,8 @@ def _split(df, folder, order_col, pieces):
     """Write ``df`` as ``pieces`` files in ``order_col`` order, one file per piece (stream arrival order)."""
     total = df.count()
     step = max(1, -(-total // pieces))
-    ranked = df.withColumn("_i", F.row_number().over(__import__("pyspark.sql").sql.Window.orderBy(order_col)) - 1)
+    # A single-task window is fine here: it only splits small test inputs into files.
+    ranked = df.withColumn("_i", F.row_number().over(Window.orderBy(order_col)) - 1)
     for p in range(pieces):
         part = ranked.where((F.col("_i") >= p * step) & (F.col("_i") < (p + 1) * step)).drop("_i")
         part.coalesce(1).write.parquet(f"{folder}/part-{p:03d}")
@@ -63,7 +65,6 @@ def test_ingest_stream_with_restart_equals_batch(spark, data_dir, scratch):
 
 
 def test_group_events_stream_equals_batch(spark, data_dir, scratch):
-    from pyspark.sql import Window
     raw = read_table(spark, data_dir, "alarms")
     # Keep rows within the 14-day lateness bound of the rows that arrive before them.
     earlier = Window.orderBy("alarm_id").rowsBetween(Window.unboundedPreceding, -1)
