@@ -18,9 +18,16 @@ def tokens(text):
 
 
 def sample():
+    """Texts in which most words follow from the one before, which word frequencies cannot tell."""
     r = random.Random(9)
-    parts = ["the", "of", "and", "ing", "tion", "er", "re", "on"]
-    texts = [" ".join("".join(r.choice(parts) for _ in range(r.choice([1, 1, 3, 4, 5]))) for _ in range(60)) for _ in range(150)]
+    words = ["".join(r.choice("etaoinsh") for _ in range(r.randrange(2, 8))) for _ in range(60)]
+    texts = []
+    for _ in range(150):
+        at, text = r.randrange(60), []
+        for _ in range(60):
+            at = (7 * at + 3) % 60 if r.random() < 0.9 else r.randrange(60)
+            text.append(words[at] if r.random() < 0.98 else f"new{r.random()}")
+        texts.append(" ".join(text))
     return [(i, t, i % 5 == 1) for i, t in enumerate([*ODD_TEXTS, *texts])]
 
 
