@@ -26,7 +26,9 @@ def round_ratio_half_away(num: Column | str, den: Column | str, places: int) ->
     d = _col(den).cast(_WIDE)
     scale = F.lit(10**places).cast(_WIDE)
     two = F.lit(2).cast(_WIDE)
-    magnitude = F.floor((two * F.abs(n) * scale + d) / (two * d))
+    # Division rounds its quotient, so only a multiple of the divisor is divided.
+    doubled, divisor = two * F.abs(n) * scale + d, two * d
+    magnitude = ((doubled - doubled % divisor) / divisor).cast(_WIDE)
     signed = F.when(n < 0, -magnitude).otherwise(magnitude)
     return F.when(d > 0, signed.cast("double") / F.lit(float(10**places)))
 

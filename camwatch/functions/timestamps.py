@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Accepted form: date, 'T', HH:MM with optional :SS and a fraction of 1 to 6
 # digits, then 'Z' or a numeric offset +HH:MM / -HH:MM.
-ZONED_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})$"
+ZONED_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})\z"
 # Same shape without a zone: recognised only to give a clearer error reason.
-NAIVE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?$"
+NAIVE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
 
 REASON_MISSING_ZONE = "missing_zone"
 REASON_MALFORMED = "malformed"

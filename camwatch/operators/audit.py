@@ -52,7 +52,8 @@ def _key_and_null_counts(df: DataFrame, key: str, required: list[str]) -> DataFr
 
 def _dangling(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     keys = parent.select(F.col(pk).alias(fk)).distinct()
-    return child.select(fk).join(keys, fk, "left_anti").agg(F.count(F.lit(1)).alias("v"))
+    per_key = child.groupBy(fk).agg(F.count(F.lit(1)).alias("n"))  # a busy camera is one row in the join
+    return per_key.join(keys, fk, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
 
 
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -62,8 +63,10 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         df = tables[table]
         required = [c for c in df.columns if (table, c) not in NULLABLE]
         counts = _key_and_null_counts(df, key, required)
-        rows.append(_row(table, "primary_key", counts.select(F.col("pk").alias("v"))))
-        rows.append(_row(table, "not_null", counts.select(F.col("nulls").alias("v"))))
+        # Both checks come out of the one row, so the table is read and grouped once.
+        checks = F.create_map(F.lit("primary_key"), F.col("pk"), F.lit("not_null"), F.col("nulls"))
+        rows.append(counts.select(F.explode(checks).alias("constraint_name", "v")).select(
+            F.lit(table).alias("table_name"), "constraint_name", F.col("v").cast("long").alias("violations")))
     rows.append(_row("cameras", "foreign_key", _dangling(tables["cameras"], "site_id", tables["sites"], "site_id")))
     rows.append(_row("alarms", "foreign_key", _dangling(tables["alarms"], "camera_id", tables["cameras"], "camera_id")))
     for table in ("dispositions", "model_predictions"):

@@ -19,6 +19,8 @@ STORE_COLUMNS = [
     "acknowledged_at", "dispatched_at", "created_at", "alarm_month",
 ]
 LOOKUP_COLUMNS = STORE_COLUMNS[:8]
+STORE_SCHEMA = ("disposition_id long, alarm_id long, camera_id long, alarm_ts timestamp, outcome string, operator_id long, "
+                "acknowledged_at timestamp, dispatched_at timestamp, created_at timestamp, alarm_month date")
 
 
 def alarm_locations(alarms: DataFrame) -> DataFrame:
@@ -62,39 +64,54 @@ def write_store(rows: DataFrame, path: str) -> None:
     ordered.write.mode("error").partitionBy("alarm_month").parquet(path)
 
 
-def publish_store(spark, root: str, rows: DataFrame, orphans: DataFrame, version: int | None = None) -> int | None:
+def publish_store(spark, root: str, rows: DataFrame, orphans: DataFrame, batch: str | None = None) -> int | None:
     """Publish store rows and their orphan report as one version of the store at ``root``.
 
     A full build publishes the next version, which replaces the store for
-    readers; a stream publishes one version per micro-batch (``version``),
-    and a version already published is skipped, so a replay stores nothing
-    twice. Returns the version written, or None when skipped.
+    readers; a stream publishes one version per micro-batch, and a ``batch``
+    already published is skipped, so a replay stores nothing twice. Returns
+    the version written, or None when skipped.
     """
     table = VersionedTable(spark, root)
-    v = table.next_version() if version is None else version
-    if table.is_published(v):
+    if batch is not None and table.has_batch(batch):
         return None
-    table.write(v, {}, writers={
+    v = table.next_version()
+    table.write(v, {} if batch is None else {"batches": table.with_batch(batch)}, writers={
         "store": lambda path: write_store(rows, path),
         "orphans": lambda path: orphans.write.mode("error").parquet(path),
     })
     return v
 
 
-def read_published_store(spark, root: str, keep_from=None, appended: bool = False) -> DataFrame:
+def read_published_store(spark, root: str, appended: bool = False) -> DataFrame:
     """The store at ``root``: the latest build, or with ``appended`` the union of every published batch."""
     table = VersionedTable(spark, root)
-    df = table.read_all("store") if appended else table.read("store")
-    if df is None:
+    if table.latest() is None:
         raise FileNotFoundError(f"no published disposition store at {root}")
-    if keep_from is not None:
-        df = df.where(F.col("alarm_month") >= F.lit(keep_from).cast("date"))
+    if appended:
+        df = table.read_all("store", STORE_SCHEMA)
+    else:
+        months = sorted(table.subfolders("store").values())
+        if not months:
+            return spark.createDataFrame([], STORE_SCHEMA)
+        df = spark.read.option("basePath", months[0].rsplit("/", 1)[0]).parquet(*months)
     return df.select(*STORE_COLUMNS)
 
 
-def read_published_orphans(spark, root: str, appended: bool = False) -> DataFrame | None:
+def expire_published_store(spark, root: str, as_of, months: int = 24) -> int:
+    """Publish a version of a built store without the months that retention drops; returns its number.
+
+    Kept months are the same folders as before: no file is rewritten or deleted.
+    """
     table = VersionedTable(spark, root)
-    return table.read_all("orphans") if appended else table.read("orphans")
+    first = f"alarm_month={first_kept_month(as_of, months).isoformat()}"
+    kept = [path for name, path in table.subfolders("store").items() if name >= first]
+    return table.publish_subfolders("store", kept, {"orphans": table.read("orphans")})
+
+
+def read_published_orphans(spark, root: str) -> DataFrame | None:
+    """Dispositions that match no alarm as of the newest version."""
+    return VersionedTable(spark, root).read("orphans")
 
 
 def read_store(spark, path: str, keep_from=None) -> DataFrame:
@@ -115,17 +132,6 @@ def first_kept_month(as_of: datetime | date | str, months: int = 24) -> date:
     return date(index // 12, index % 12 + 1, 1)
 
 
-def expire_store(store: DataFrame, as_of, months: int = 24) -> DataFrame:
-    """Store rows of the retained months only: as_of's month and the ``months - 1`` before it."""
-    return store.where(F.col("alarm_month") >= F.lit(first_kept_month(as_of, months)))
-
-
-def expired_months(store: DataFrame, as_of, months: int = 24) -> DataFrame:
-    """The months (partitions) that retention drops whole."""
-    return (store.select("alarm_month").where(F.col("alarm_month") < F.lit(first_kept_month(as_of, months)))
-            .distinct())
-
-
 def lookup_dispositions(store: DataFrame, camera_id: int, start, end, outcome: str | None = None) -> DataFrame:
     """One camera's store rows with alarm_ts in ``[start, end)``, optionally of one outcome.
 
@@ -135,7 +141,7 @@ def lookup_dispositions(store: DataFrame, camera_id: int, start, end, outcome: s
     lo = F.lit(start).cast("timestamp")
     hi = F.lit(end).cast("timestamp")
     cond = (
-        (F.col("alarm_month") >= month_start(lo)) & (F.col("alarm_month") <= month_start(hi))
+        (F.col("alarm_month") >= month_start(lo)) & (F.col("alarm_month") <= month_start(hi - F.expr("interval 1 microsecond")))
         & (F.col("camera_id") == F.lit(camera_id))
         & (F.col("alarm_ts") >= lo) & (F.col("alarm_ts") < hi)
     )

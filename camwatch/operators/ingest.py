@@ -36,6 +36,18 @@ def _variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+def parse_whole_json(text: Column) -> Column:
+    """The single JSON value that ``text`` holds, or NULL when it holds anything else or more.
+
+    The parser stops after the first value of a text, so the text is parsed inside an
+    array and inside an object: further values and stray brackets break at least one
+    of the two, or show as further elements.
+    """
+    wrapped = _as_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    named = F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}")))
+    return F.when(named.isNotNull() & (F.size(wrapped) == 1), F.get(wrapped, F.lit(0)))
+
+
 def parsed_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests (redeliveries are identical rows) with the body parsed and classified.
 
@@ -43,7 +55,7 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     (the body as an array of items: an object is one item, an array its
     elements; NULL otherwise).
     """
-    v = F.try_parse_json(F.col("body"))
+    v = parse_whole_json(F.col("body"))
     return (
         requests.dropDuplicates(["request_id"])
         .withColumn("_v", v)
@@ -222,8 +234,9 @@ def recent_alarms_from_latest(latest: DataFrame, latest_n: int, store: DataFrame
     if limit > latest_n:
         return recent_alarms(store, camera_id, limit)
     kept = latest.where((F.col("camera_id") == F.lit(camera_id)) & (F.col("recency_rank") <= limit))
+    oldest_first = Window.orderBy(F.desc("recency_rank"))  # at most `limit` rows
     return kept.select(
-        (F.lit(limit + 1) - F.col("recency_rank")).cast("long").alias("position"),
+        F.row_number().over(oldest_first).cast("long").alias("position"),
         "alarm_id", "camera_id", "event_ts", "alarm_type", "metadata",
     ).orderBy("position")
 

@@ -23,10 +23,13 @@ SCORE_COLUMNS = [
 def daily_event_counts(events: DataFrame, anchor: DataFrame, days: int) -> DataFrame:
     """Events per camera and UTC start date over the ``days`` dates ending at the anchor's date, zero-filled.
 
+    The span starts no earlier than the first event of any camera: before it nothing was recorded.
     ``anchor`` is a one-row frame with column ``anchor``. Only cameras with
     at least one event in the span get rows.
     """
-    bounds = anchor.select(F.to_date("anchor").alias("hi")).withColumn("lo", F.date_sub("hi", days - 1))
+    recorded = events.agg(F.to_date(F.min("start")).alias("first"))  # one row
+    bounds = (anchor.select(F.to_date("anchor").alias("hi")).crossJoin(recorded)
+              .select("hi", F.greatest(F.date_sub("hi", days - 1), "first").alias("lo")))
     counted = (
         events.select("camera_id", F.to_date("start").alias("day"))
         .crossJoin(F.broadcast(bounds))  # one row
@@ -43,8 +46,12 @@ def daily_event_counts(events: DataFrame, anchor: DataFrame, days: int) -> DataF
 
 
 def seasonal_scores(events: DataFrame, anchor: DataFrame, baseline_weeks: int = 8, z: float = 3.0,
-                    min_events: int = 5) -> DataFrame:
-    """Per camera: recent 7-day events, expected events from weekday baselines, band, z-score and flag."""
+                    min_events: int = 5, min_baseline_days: int = 14) -> DataFrame:
+    """Per camera: recent 7-day events, expected events from weekday baselines, band, z-score and flag.
+
+    ``baseline_days`` are the days really recorded before the recent week. With fewer than
+    ``min_baseline_days`` a camera has no score: its z_score is null and its direction ``unscored``.
+    """
     days = 7 * (baseline_weeks + 1)
     daily = daily_event_counts(events, anchor, days)
     recent_edge = F.date_sub("hi", 6)
@@ -66,14 +73,15 @@ def seasonal_scores(events: DataFrame, anchor: DataFrame, baseline_weeks: int =
         )
     )
     sd = F.sqrt("_var")
-    score = (F.col("recent_7d_events") - F.col("expected_7d_events")) / sd
+    enough = F.col("baseline_days") >= min_baseline_days
+    score = F.when(enough, (F.col("recent_7d_events") - F.col("expected_7d_events")) / sd)
     busy = F.greatest(F.col("recent_7d_events").cast("double"), F.col("expected_7d_events")) >= min_events
     return (
         per_camera.withColumn("lower_band", F.greatest(F.lit(0.0), F.col("expected_7d_events") - F.lit(z) * sd))
         .withColumn("upper_band", F.col("expected_7d_events") + F.lit(z) * sd)
         .withColumn("z_score", score)
-        .withColumn("direction", F.when(F.col("z_score") > z, F.lit("above_band"))
+        .withColumn("direction", F.when(~enough, F.lit("unscored")).when(F.col("z_score") > z, F.lit("above_band"))
                     .when(F.col("z_score") < -z, F.lit("below_band")).otherwise(F.lit("within_band")))
-        .withColumn("is_anomalous", busy & (F.col("direction") != "within_band"))
+        .withColumn("is_anomalous", busy & F.col("direction").isin("above_band", "below_band"))
         .select(*SCORE_COLUMNS)
     )

@@ -195,7 +195,8 @@ def disposition_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_disposition_store(spark: SparkSession, data_dir: str) -> DataFrame:
     root = build_disposition_store(spark, data_dir)
-    return disp.read_published_store(spark, root, keep_from=disp.first_kept_month(RETENTION_AS_OF, 24))
+    disp.expire_published_store(spark, root, RETENTION_AS_OF, 24)
+    return disp.read_published_store(spark, root)
 
 
 def lookup_camera_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +205,13 @@ def lookup_camera_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
     return disp.lookup_dispositions(disp.read_published_store(spark, root), camera, _ts(start), _ts(end))
 
 
+def lookup_false_alarm_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One camera's false alarms in a time range of the disposition store."""
+    root = build_disposition_store(spark, data_dir)
+    camera, start, end = LOOKUP
+    return disp.lookup_dispositions(disp.read_published_store(spark, root), camera, _ts(start), _ts(end), "false_alarm")
+
+
 # ---- ingestion ----------------------------------------------------------------
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,6 +322,5 @@ def disposition_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _session(spark)
     root = scratch_dir(spark, "disposition_stream")
     dispositions = streams.read_stream(spark, "dispositions", data_dir, "dispositions.parquet")
-    alarms = read_table(spark, data_dir, "alarms")
-    streams.disposition_store_stream(dispositions, alarms, f"{root}/store", f"{root}/checkpoint")
+    streams.disposition_store_stream(dispositions, lambda: read_table(spark, data_dir, "alarms"), f"{root}/store", f"{root}/checkpoint")
     return disp.read_published_store(spark, f"{root}/store", appended=True)

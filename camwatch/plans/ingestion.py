@@ -39,6 +39,7 @@ APPLIED = "applied"
 QUARANTINE = "quarantine"
 INGESTED = "ingested"
 LATEST = "latest"
+LAYOUT = "layout"
 CAMERA_ROWS = "camera_rows"
 
 
@@ -66,7 +67,8 @@ class AlarmStore:
         self.base = base.select(*STORE_COLUMNS)
         self.latest_n = latest_n
         self.latest_depth = latest_depth or (2 * latest_n if latest_n else None)
-        self.buckets = buckets
+        kept = self.table.read(LAYOUT) if self.table.latest() is not None else None
+        self.buckets = buckets if kept is None else kept.first().buckets  # a stored table keeps its own number
 
     def current(self) -> DataFrame:
         stored = self.table.read_buckets(STORE)
@@ -115,13 +117,17 @@ class AlarmStore:
         seen = self._applied_in(ranges)
         fresh = requests if seen is None else requests.join(seen.select("request_id"), "request_id", "left_anti")
         parsed = parsed_requests(fresh).persist()
+        held = [parsed]
         try:
             if parsed.isEmpty():
                 return Applied(None, self.current())
             validated = validate_exploded(exploded_items(parsed)).persist()
+            held.append(validated)
             admitted = admit_requests(fresh, validated, parsed).persist()
+            held.append(admitted)
             incoming = latest_arrivals(accepted_items(validated, admitted)).withColumn(
                 BUCKET, hash_bucket("alarm_id", self.buckets)).persist()
+            held.append(incoming)
             if self.table.bucket_paths(STORE) is None:
                 # First version: bucket the whole initial table.
                 touched = list(range(self.buckets))
@@ -138,6 +144,7 @@ class AlarmStore:
             if seen is not None:
                 applied = seen.select("request_id").unionByName(applied)
             datasets = {
+                LAYOUT: self.spark.range(1).select(F.lit(self.buckets).alias("buckets")),
                 QUARANTINE: admitted.where(F.col("status") != STATUS_ACCEPTED)
                 .join(parsed.select("request_id", "body"), "request_id"),
                 INGESTED: admitted.where(F.col("status") == STATUS_ACCEPTED)
@@ -162,28 +169,10 @@ class AlarmStore:
                 STORE: (after_touched, touched),
                 APPLIED: (applied.withColumn(BUCKET, id_range("request_id")), ranges),
             })
-            validated.unpersist()
-            admitted.unpersist()
-            incoming.unpersist()
             return Applied(version, self.current())
         finally:
-            parsed.unpersist()
-
-
-def refresh_latest(latest: DataFrame, before: DataFrame, after: DataFrame, incoming: DataFrame,
-                   n: int) -> DataFrame:
-    """The latest-per-camera table after an upsert, recomputing only touched cameras.
-
-    A camera is touched when an incoming alarm now belongs to it or belonged
-    to it before the upsert; its rows are replaced by its top ``n`` in the new
-    store, so an alarm that moved appears once under its new camera and a
-    camera that lost an alarm gets back its next newest one.
-    """
-    moved_from = before.join(incoming.select("alarm_id"), "alarm_id", "left_semi").select("camera_id")
-    touched = incoming.select("camera_id").unionByName(moved_from).distinct()
-    recomputed = latest_per_camera(after.join(touched, "camera_id", "left_semi"), n)
-    cols = ["alarm_id", "camera_id", "event_ts", "alarm_type", "metadata", "recency_rank"]
-    return latest.join(touched, "camera_id", "left_anti").select(*cols).unionByName(recomputed.select(*cols))
+            for df in held:
+                df.unpersist()
 
 
 def refresh_latest_buffer(buffer: DataFrame, camera_rows: DataFrame, old_rows: DataFrame, incoming: DataFrame,

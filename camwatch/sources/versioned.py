@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"^version-(\d+)(?:\.(\d+))?$")  # version-<n>[.<attempt>]
 MARKER = "_COMMITTED"
 BUCKET = "bucket"
-_BUCKET_DIR = re.compile(r"^bucket=(\d+)$")
+_BUCKET_DIR = re.compile(r"^bucket=(-?\d+)$")
 
 
 def hash_bucket(key: Column | str, buckets: int) -> Column:
@@ -85,15 +85,19 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.version_path(v)}/{dataset}")
 
-    def read_all(self, dataset: str) -> DataFrame | None:
-        """Union of ``dataset`` over every committed version that wrote it."""
+    def read_all(self, dataset: str, schema: str | None = None) -> DataFrame | None:
+        """Union of ``dataset`` over every committed version that wrote it.
+
+        Partitioned datasets need their ``schema``: a version without rows has no file to tell it.
+        """
         paths = [f"{folder}/{dataset}" for _, folder in sorted(self._published().items())
                  if self._fs.exists(self._Path(f"{folder}/{dataset}"))]
         if not paths:
             return None
         # Each version is read on its own so that partition folders inside it
         # (such as alarm_month=...) are discovered per version.
-        frames = [self.spark.read.parquet(p) for p in paths]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        frames = [reader.parquet(p) for p in paths]
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame, allowMissingColumns=True)
@@ -126,6 +130,46 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(*wanted)
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether the newest version knows ``batch`` as taken in."""
+        done = self._batches()
+        return done is not None and not done.where(F.col("batch") == batch).isEmpty()
+
+    def with_batch(self, batch: str) -> DataFrame:
+        """The batches taken in so far and ``batch``, to be written as dataset ``batches``."""
+        row = self.spark.range(1).select(F.lit(batch).alias("batch"))
+        done = self._batches()
+        return row if done is None else done.unionByName(row)
+
+    def _batches(self) -> DataFrame | None:
+        latest = self.latest()
+        if latest is None or not self._fs.exists(self._Path(f"{self.version_path(latest)}/batches")):
+            return None
+        return self.read("batches", latest)
+
+    def subfolders(self, dataset: str) -> dict[str, str]:
+        """Name and path of the partition folders that the newest version's ``dataset`` consists of."""
+        folder = f"{self.version_path(self.latest())}/{dataset}"
+        listed = self._Path(f"{folder}.folders")
+        if self._fs.exists(listed):
+            paths = [r.value for r in self.spark.read.text(listed.toString()).collect() if r.value]  # one per partition
+        else:
+            paths = [s.getPath().toString() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
+        return {p.rsplit("/", 1)[1]: p for p in paths}
+
+    def publish_subfolders(self, dataset: str, paths: list[str], others: dict[str, DataFrame]) -> int:
+        """A new version whose ``dataset`` is made of existing partition folders, which stay as they are, and ``others``."""
+        def write(path: str) -> None:
+            listed = self._fs.create(self._Path(f"{path}.folders"), False)
+            try:
+                listed.write(bytearray("".join(f"{p}\n" for p in sorted(paths)).encode("utf-8")))
+            finally:
+                listed.close()
+
+        version = self.next_version()
+        self.write(version, others, writers={dataset: write})
+        return version
+
     def write(self, version: int, datasets: dict[str, DataFrame],
               bucketed: dict[str, tuple[DataFrame, list[int]]] | None = None,
               writers: dict | None = None) -> str:
@@ -161,6 +205,8 @@ class VersionedTable:
                 m = _BUCKET_DIR.match(status.getPath().getName())
                 if m:
                     written[int(m.group(1))] = status.getPath().toString()
+                elif status.isDirectory():
+                    raise ValueError(f"rows without a bucket number in {status.getPath().toString()}")
             previous = self.bucket_paths(name) or {}
             kept = {k: p for k, p in previous.items() if k not in set(replaced) and k not in written}
             manifest = self._fs.create(self._Path(f"{base}/{name}.buckets"), False)

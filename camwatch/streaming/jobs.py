@@ -9,12 +9,14 @@ is consumed; pass ``once=False`` to keep it running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from camwatch.functions.numeric import micros_from_seconds
-from camwatch.operators.dispositions import enrich_dispositions, publish_store
+from camwatch.operators.dispositions import enrich_dispositions, publish_store, read_published_orphans
 from camwatch.operators.events import (
     DAY_MICROS,
     anomalous_cameras,
@@ -96,6 +98,15 @@ def group_events_stream(alarms: DataFrame, sink_path: str, checkpoint: str, thre
     return run(_trigger(writer, once).start(), once)
 
 
+def batch_name(batch: DataFrame, checkpoint: str, batch_id: int) -> str:
+    """A micro-batch's name across restarts: its query's id, which lives in the checkpoint, and its number.
+
+    A new checkpoint numbers its batches from 0 again, but belongs to another query.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query or checkpoint}/{batch_id}"
+
+
 def event_starts(times: DataFrame, threshold_seconds: float, bucket_us: int) -> DataFrame:
     """Times (camera_id, ``_us``) that start an event: no time of the camera in [t - T, t).
 
@@ -142,8 +153,8 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure_session(spark)
-        done = table.read("batches")
-        if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
+        name = batch_name(batch, checkpoint, batch_id)
+        if table.has_batch(name):
             return  # replay of a micro-batch already published
         rows = (type_feed(batch, on_error="fail").alarms
                 .select("camera_id", F.unix_micros("alarm_ts").alias("_us")).distinct()
@@ -187,11 +198,10 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
                                      anchor_row.select(F.timestamp_micros("_a").alias("anchor")),
                                      recent_days, prior_days),
                 recent_days=recent_days, prior_days=prior_days)
-            marker = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
             table.write(table.next_version(), {
                 "flags": flags,
                 "anchor": anchor_row,
-                "batches": marker if done is None else done.unionByName(marker),
+                "batches": table.with_batch(name),
             }, bucketed={
                 "times": (new_times, sorted(set(arrived) | set(expired_times))),
                 "starts": (starts, sorted(set(affected) | set(expired_starts))),
@@ -228,8 +238,8 @@ def trailing_counts_stream(alarms: DataFrame, state_root: str, checkpoint: str,
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         configure_session(batch.sparkSession)
-        done = table.read("batches")
-        if done is not None and not done.where(F.col("batch_id") == batch_id).isEmpty():
+        name = batch_name(batch, checkpoint, batch_id)
+        if table.has_batch(name):
             return  # replay of a micro-batch already published
         fresh = time_bucket(batch.select("alarm_id", "camera_id", "alarm_ts")).persist()
         try:
@@ -243,9 +253,8 @@ def trailing_counts_stream(alarms: DataFrame, state_root: str, checkpoint: str,
             recounted = time_bucket(
                 trailing_counts(rows, window_seconds, bucket_seconds=bucket_seconds)
             ).where(F.col(BUCKET).isin(touched))
-            marker = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
             table.write(table.next_version(),
-                        {"batches": marker if done is None else done.unionByName(marker)},
+                        {"batches": table.with_batch(name)},
                         bucketed={"counts": (recounted.select("alarm_id", "camera_id", "alarm_ts",
                                                               "trailing_count", BUCKET), touched)})
         finally:
@@ -261,20 +270,24 @@ def read_trailing_counts_state(spark: SparkSession, state_root: str) -> DataFram
         "alarm_id", "camera_id", "alarm_ts", "trailing_count")
 
 
-def disposition_store_stream(dispositions: DataFrame, alarms: DataFrame, store_root: str, checkpoint: str,
+def disposition_store_stream(dispositions: DataFrame, alarms: Callable[[], DataFrame], store_root: str, checkpoint: str,
                              once: bool = True) -> StreamingQuery:
     """Append streamed dispositions, enriched from the alarms table, into the monthly store.
 
-    Each micro-batch is published as its own store version, numbered by the
-    batch id, holding its rows (by month) and the dispositions that matched
-    no alarm. A replayed batch finds its version published and writes
-    nothing, so no disposition is stored twice. Read the result with
+    ``alarms`` opens the alarms table; it is called for every micro-batch, so
+    alarms that arrive while the stream runs are seen. Each micro-batch is
+    published as its own store version, holding its rows (by month) and all
+    dispositions that still match no alarm; the next batch tries those again.
+    A replayed batch is recognised and writes nothing, so no disposition is
+    stored twice. Read the result with
     ``read_published_store(spark, store_root, appended=True)``.
     """
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         configure_session(batch.sparkSession)
-        rows, orphans = enrich_dispositions(batch, alarms)
-        publish_store(batch.sparkSession, store_root, rows, orphans, version=batch_id + 1)
+        waiting = read_published_orphans(batch.sparkSession, store_root)
+        tried = batch if waiting is None else batch.unionByName(waiting)
+        rows, orphans = enrich_dispositions(tried, alarms())
+        publish_store(batch.sparkSession, store_root, rows, orphans, batch_name(batch, checkpoint, batch_id))
 
     writer = dispositions.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, once).start(), once)

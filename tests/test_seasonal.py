@@ -71,3 +71,18 @@ def test_scores_match_model(spark):
         assert (r.direction, r.is_anomalous) == (direction, flag), cam
     assert got["spiking"].is_anomalous and got["spiking"].direction == "above_band"
     assert not got["steady"].is_anomalous
+
+
+def test_baseline_covers_recorded_days_only(spark):
+    """37 recorded days: a steady camera stays unflagged, a tripled one is flagged, and too short a record scores none."""
+    anchor = datetime(2026, 6, 14, 23, 0)
+    rows = [(cam, anchor - timedelta(days=day, minutes=k)) for day in range(37) for cam in ("steady", "tripled")
+            for k in range(6 if cam == "tripled" and day < 7 else 2)]
+    anchors = spark.createDataFrame([(anchor,)], "anchor timestamp")
+    found = {r.camera_id: r for r in seasonal_scores(spark.createDataFrame(rows, "camera_id string, start timestamp"), anchors).collect()}
+    assert {c: (r.baseline_days == 30, r.direction, r.is_anomalous) for c, r in found.items()} == {
+        "steady": (True, "within_band", False), "tripled": (True, "above_band", True)}
+    assert found["steady"].expected_7d_events == 14
+    short = [r for r in rows if r[1] > anchor - timedelta(days=12)]
+    scores = seasonal_scores(spark.createDataFrame(short, "camera_id string, start timestamp"), anchors).collect()
+    assert {(r.direction, r.is_anomalous, r.z_score) for r in scores} == {("unscored", False, None)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from camwatch.plans.ingestion import AlarmStore
 from camwatch.sources.tables import read_table, read_feed_with_row_index, table_path
 from camwatch.sources.versioned import VersionedTable
 from camwatch.streaming import jobs as streams
+from tests.helpers import alarms, at, dispositions
 
 
 def _split(df, folder, order_col, pieces):
@@ -115,13 +118,14 @@ def test_disposition_stream_replay_stores_once(spark, data_dir, scratch):
     _split(d, src, "disposition_id", 3)
     for _ in range(2):  # the second run finds everything committed and adds nothing
         stream = streams.read_stream(spark, "dispositions", f"{src}/part-*", max_files_per_trigger=1)
-        streams.disposition_store_stream(stream, alarms, f"{scratch}/store", f"{scratch}/ckpt")
+        streams.disposition_store_stream(stream, lambda: alarms, f"{scratch}/store", f"{scratch}/ckpt")
     got = disp.read_published_store(spark, f"{scratch}/store", appended=True)
     rows, orphans = disp.enrich_dispositions(d, alarms)
     _same(got, rows)
-    assert disp.read_published_orphans(spark, f"{scratch}/store", appended=True).count() == orphans.count()
+    assert disp.read_published_orphans(spark, f"{scratch}/store").count() == orphans.count()
     # Replaying a micro-batch that was already published stores nothing.
-    assert disp.publish_store(spark, f"{scratch}/store", rows, orphans, version=1) is None
+    taken = VersionedTable(spark, f"{scratch}/store").read("batches").first().batch
+    assert disp.publish_store(spark, f"{scratch}/store", rows, orphans, taken) is None
     _same(disp.read_published_store(spark, f"{scratch}/store", appended=True), rows)
 
 
@@ -169,3 +173,41 @@ def test_anomaly_flags_stream_with_late_rows_expiry_and_hour_edges(spark, scratc
     expected = ev.anomalous_cameras(ev.camera_period_counts(ev.group_events(typed, 60), ev.feed_anchor(typed)))
     _same(got, expected)
     assert {r.camera_id for r in got.collect()} == {"CAM-X", "CAM-Y", "CAM-Z"}
+
+
+def test_disposition_that_arrives_before_its_alarm_is_stored_later_once(spark, scratch):
+    one = [(1, 10, "true_alarm", 5, at(9), None)], [(2, 11, "ignored", 5, at(9), None)]
+    known = [alarms(spark, []), alarms(spark, [(10, 7, at(0), "m"), (11, 7, at(1), "m")])]
+    for rows, table in zip(one, known):
+        dispositions(spark, rows).write.mode("append").parquet(f"{scratch}/in")
+        stream = streams.read_stream(spark, "dispositions", f"{scratch}/in")
+        streams.disposition_store_stream(stream, lambda: table, f"{scratch}/store", f"{scratch}/ckpt")
+    stored = disp.read_published_store(spark, f"{scratch}/store", appended=True)
+    assert sorted(r.disposition_id for r in stored.collect()) == [1, 2]
+    assert disp.read_published_orphans(spark, f"{scratch}/store").count() == 0
+
+
+def test_trailing_counts_before_1970_and_under_a_second_checkpoint(spark, scratch):
+    old = datetime(1969, 12, 31, 23, 59, 50, tzinfo=timezone.utc)
+    for i, rows in enumerate([[(1, 7, old, "m"), (2, 7, old + timedelta(seconds=5), "m")],
+                              [(3, 7, old + timedelta(seconds=20), "m")]]):
+        alarms(spark, rows).write.parquet(f"{scratch}/in{i}")
+        stream = streams.read_stream(spark, "alarms", f"{scratch}/in{i}")
+        streams.trailing_counts_stream(stream, f"{scratch}/state", f"{scratch}/ckpt{i}")
+    found = streams.read_trailing_counts_state(spark, f"{scratch}/state").collect()
+    assert {r.alarm_id: r.trailing_count for r in found} == {1: 0, 2: 1, 3: 2}
+
+
+def test_expiry_drops_whole_months_and_keeps_files(spark, scratch):
+    times = [datetime(2024, 9, 30, 23, tzinfo=timezone.utc), datetime(2024, 10, 1, tzinfo=timezone.utc), at(0)]
+    rows, orphans = disp.enrich_dispositions(
+        dispositions(spark, [(i, i, "ignored", 1, t, None) for i, t in enumerate(times)]),
+        alarms(spark, [(i, 7, t, "m") for i, t in enumerate(times)]))
+    disp.publish_store(spark, f"{scratch}/store", rows, orphans)
+    before = set(disp.read_published_store(spark, f"{scratch}/store").inputFiles())
+    disp.expire_published_store(spark, f"{scratch}/store", "2026-09-10T00:00:00Z")
+    kept = disp.read_published_store(spark, f"{scratch}/store")
+    assert {r.disposition_id for r in kept.collect()} == {1, 2}
+    assert set(kept.inputFiles()) < before
+    disp.expire_published_store(spark, f"{scratch}/store", "2040-01-01T00:00:00Z")
+    assert disp.read_published_store(spark, f"{scratch}/store").count() == 0
