@@ -15,6 +15,8 @@ from camwatch.llm.words import SLICE_BYTES, mix, powers, prefix_sums
 _U = np.uint64
 # Repeated anchors are handed to the tasks up to this many (64 MB); more are joined by shuffle.
 BROADCAST_ANCHORS = 8_000_000
+# Names of fragments that a task remembers, to give their bytes once; about 100 MB.
+REMEMBERED = 1_000_000
 # Fragments are sorted together in blocks of about this many bytes.
 BLOCK_BYTES = 1 << 19
 
@@ -45,8 +47,8 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     known = None
     if anchors.count() <= BROADCAST_ANCHORS:
         known = np.sort(anchors.toArrow()["anchor"].to_numpy())
-    found = map_arrow(texts.select("row", "mark", "text"), lambda b: _fragments(b, length, known),
-                      "anchor long, fragment binary, row long, mark long, start long, size long, body binary")
+    found = map_stream(texts.select("row", "mark", "text"), lambda batches: _fragments(batches, length, known),
+                       "anchor long, fragment binary, row long, mark long, start long, size long, body binary")
     if known is None:
         found = found.join(anchors, "anchor", "left_semi")
     found = stored(found, "fragments")
@@ -108,9 +110,19 @@ def _anchors(batch: pa.RecordBatch, length: int) -> dict | None:
     return {"anchor": anchors, "n": n}
 
 
-def _fragments(batch: pa.RecordBatch, length: int, known: np.ndarray | None) -> dict | None:
+def _fragments(batches, length: int, known: np.ndarray | None):
+    """Fragments of each batch; a task gives the bytes of equal ones once, as long as it remembers them."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        if len(seen) > REMEMBERED:
+            seen.clear()
+        if found := _batch_fragments(batch, length, known, seen):
+            yield found
+
+
+def _batch_fragments(batch: pa.RecordBatch, length: int, known: np.ndarray | None, seen: set[bytes]) -> dict | None:
     out = {"anchor": [], "fragment": [], "row": [], "mark": [], "start": [], "size": [], "body": []}
-    rows, marks, seen = batch["row"].to_pylist(), batch["mark"].to_pylist(), set()
+    rows, marks = batch["row"].to_pylist(), batch["mark"].to_pylist()
     for i, text, anchors, starts, ends in _runs(batch["text"], length):
         if known is not None:
             hit = known[np.minimum(np.searchsorted(known, anchors), len(known) - 1)] == anchors if len(known) else []
@@ -125,7 +137,7 @@ def _fragments(batch: pa.RecordBatch, length: int, known: np.ndarray | None) ->
             out["mark"].append(marks[i])
             out["start"].append(start)
             out["size"].append(len(body))
-            out["body"].append(None if name in seen else body)  # once in a batch is enough
+            out["body"].append(None if name in seen else body)
             seen.add(name)
     return out if out["row"] else None
 
