@@ -186,6 +186,12 @@ def latest_arrivals(items: DataFrame) -> DataFrame:
     )
 
 
+def stamped(incoming: DataFrame, batch_time=None) -> DataFrame:
+    """Incoming alarms as store rows, ingested at ``batch_time`` (the current time by default)."""
+    stamp = F.current_timestamp() if batch_time is None else F.lit(batch_time).cast("timestamp")
+    return incoming.select("alarm_id", "camera_id", "event_ts", "alarm_type", "metadata", stamp.alias("ingested_at"))
+
+
 def upsert_alarms(current: DataFrame, incoming: DataFrame, batch_time=None) -> DataFrame:
     """Insert or replace by alarm_id: each incoming alarm replaces the stored row entirely.
 
@@ -193,9 +199,7 @@ def upsert_alarms(current: DataFrame, incoming: DataFrame, batch_time=None) -> D
     and inserted rows get ``ingested_at`` = ``batch_time`` (the current time
     by default). Untouched rows are unchanged.
     """
-    stamp = F.current_timestamp() if batch_time is None else F.lit(batch_time).cast("timestamp")
-    fresh = incoming.select("alarm_id", "camera_id", "event_ts", "alarm_type", "metadata",
-                            stamp.alias("ingested_at"))
+    fresh = stamped(incoming, batch_time)
     kept = current.select(*STORE_COLUMNS).join(fresh.select("alarm_id"), "alarm_id", "left_anti")
     return kept.unionByName(fresh)
 

@@ -7,9 +7,10 @@ applied, the quarantined requests and the per-request ingested counts.
 Requests whose ids an earlier version already applied are skipped, so
 redeliveries and replayed micro-batches change nothing.
 
-The store is hash-bucketed by alarm_id: an upsert reads and rewrites only
-the buckets that hold its alarm ids, and the other buckets carry over from
-the previous version untouched.
+The store is hash-bucketed by alarm_id. A batch does not rewrite buckets: it
+adds its alarms as a set of changes, which readers lay over the buckets. Once
+``merge_after`` sets have gathered, the next batch folds them into the buckets
+they touch.
 """
 
 from __future__ import annotations
@@ -29,12 +30,14 @@ from camwatch.operators.ingest import (
     latest_arrivals,
     latest_per_camera,
     parsed_requests,
+    stamped,
     upsert_alarms,
 )
 from camwatch.session import configure_session
 from camwatch.sources.versioned import BUCKET, VersionedTable, hash_bucket
 
 STORE = "store"
+CHANGES = "changes"
 APPLIED = "applied"
 QUARANTINE = "quarantine"
 INGESTED = "ingested"
@@ -60,21 +63,35 @@ class AlarmStore:
     """The alarm store at ``root``; before the first version it is ``base`` (the initial table)."""
 
     def __init__(self, spark: SparkSession, root: str, base: DataFrame, latest_n: int | None = None,
-                 buckets: int = 64, latest_depth: int | None = None):
+                 buckets: int = 64, latest_depth: int | None = None, merge_after: int = 16):
         configure_session(spark)
         self.spark = spark
         self.table = VersionedTable(spark, root)
         self.base = base.select(*STORE_COLUMNS)
+        self.merge_after = merge_after
         self.latest_n = latest_n
         self.latest_depth = latest_depth or (2 * latest_n if latest_n else None)
         kept = self.table.read(LAYOUT) if self.table.latest() is not None else None
         self.buckets = buckets if kept is None else kept.first().buckets  # a stored table keeps its own number
 
     def current(self) -> DataFrame:
-        stored = self.table.read_buckets(STORE)
-        if stored is None:
-            return self.base if self.table.bucket_paths(STORE) is None else self.base.limit(0)
-        return stored.select(*STORE_COLUMNS)
+        """Every alarm as of the newest version."""
+        return self._rows()
+
+    def _rows(self, buckets: list[int] | None = None) -> DataFrame:
+        """The alarms of ``buckets`` (all by default): stored rows, with later changes in their place."""
+        if self.table.bucket_paths(STORE) is None:
+            return self.base
+        stored = self.table.read_buckets(STORE, buckets)
+        stored = self.base.limit(0) if stored is None else stored.select(*STORE_COLUMNS)
+        changes = self.table.read_buckets(CHANGES)
+        if changes is None:
+            return stored
+        if buckets is not None:
+            changes = changes.where(hash_bucket("alarm_id", self.buckets).isin(buckets))
+        newest = changes.groupBy("alarm_id").agg(
+            F.max_by(F.struct(*STORE_COLUMNS[1:]), "change").alias("row")).select("alarm_id", "row.*")
+        return stored.join(newest.select("alarm_id"), "alarm_id", "left_anti").unionByName(newest)
 
     def latest(self) -> DataFrame:
         """The latest-alarms-per-camera table (top ``latest_n``) as of the current version."""
@@ -125,21 +142,9 @@ class AlarmStore:
             held.append(validated)
             admitted = admit_requests(fresh, validated, parsed).persist()
             held.append(admitted)
-            incoming = latest_arrivals(accepted_items(validated, admitted)).withColumn(
-                BUCKET, hash_bucket("alarm_id", self.buckets)).persist()
+            incoming = latest_arrivals(accepted_items(validated, admitted)).persist()
             held.append(incoming)
-            if self.table.bucket_paths(STORE) is None:
-                # First version: bucket the whole initial table.
-                touched = list(range(self.buckets))
-                before_touched = self.base.withColumn(BUCKET, hash_bucket("alarm_id", self.buckets))
-            else:
-                touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most `buckets` values
-                stored = self.table.read_buckets(STORE, touched)
-                before_touched = (stored if stored is not None else self.base.limit(0)).withColumn(
-                    BUCKET, hash_bucket("alarm_id", self.buckets))
-            after_touched = upsert_alarms(before_touched, incoming.drop(BUCKET), batch_time).withColumn(
-                BUCKET, hash_bucket("alarm_id", self.buckets))
-            before = before_touched.drop(BUCKET)
+            version = self.table.next_version()
             applied = admitted.select("request_id")
             if seen is not None:
                 applied = seen.select("request_id").unionByName(applied)
@@ -151,22 +156,15 @@ class AlarmStore:
                 .select("request_id", "received_at", "ingested_count"),
             }
             if self.latest_n is not None:
-                old_rows = before.join(incoming.select("alarm_id"), "alarm_id", "left_semi")
-
-                def store_after() -> DataFrame:
-                    untouched = self.table.read_buckets(
-                        STORE, [k for k in range(self.buckets) if k not in set(touched)])
-                    after = after_touched.drop(BUCKET)
-                    return after if untouched is None else untouched.select(*STORE_COLUMNS).unionByName(after)
-
+                old_rows = self._rows(self._buckets_of(incoming)).join(
+                    incoming.select("alarm_id"), "alarm_id", "left_semi")
                 buffer, camera_rows = refresh_latest_buffer(
-                    self._buffer(), self._camera_rows(), old_rows, incoming.drop(BUCKET),
-                    self.latest_n, self.latest_depth, store_after)
+                    self._buffer(), self._camera_rows(), old_rows, incoming, self.latest_n, self.latest_depth,
+                    lambda: upsert_alarms(self._rows(), incoming, batch_time))
                 datasets[LATEST] = buffer
                 datasets[CAMERA_ROWS] = camera_rows
-            version = self.table.next_version()
             self.table.write(version, datasets, bucketed={
-                STORE: (after_touched, touched),
+                **self._upserted(incoming, version, batch_time),
                 APPLIED: (applied.withColumn(BUCKET, id_range("request_id")), ranges),
             })
             return Applied(version, self.current())
@@ -175,6 +173,26 @@ class AlarmStore:
                 df.unpersist()
 
 
+    def _buckets_of(self, alarms: DataFrame) -> list[int]:
+        return [r[0] for r in alarms.select(hash_bucket("alarm_id", self.buckets)).distinct().collect()]  # at most `buckets`
+
+    def _upserted(self, incoming: DataFrame, version: int, batch_time) -> dict[str, tuple[DataFrame | None, list[int]]]:
+        """What ``version`` writes of the store: the batch's alarms alone, or the buckets that changes have touched."""
+        waiting = self.table.bucket_paths(CHANGES)
+        if waiting is not None and len(waiting) < self.merge_after:
+            changes = stamped(incoming, batch_time).withColumn("change", F.lit(version)).withColumn(BUCKET, F.lit(version))
+            return {STORE: (None, []), CHANGES: (changes, [version])}
+        if waiting is None:  # the first version takes in the whole initial table
+            touched = list(range(self.buckets))
+        else:
+            changes = self.table.read_buckets(CHANGES)
+            ids = incoming.select("alarm_id")
+            touched = self._buckets_of(ids if changes is None else ids.unionByName(changes.select("alarm_id")))
+        merged = upsert_alarms(self._rows(touched), incoming, batch_time)
+        return {STORE: (merged.withColumn(BUCKET, hash_bucket("alarm_id", self.buckets)), touched),
+                CHANGES: (None, list(waiting or ()))}
+
+
 def refresh_latest_buffer(buffer: DataFrame, camera_rows: DataFrame, old_rows: DataFrame, incoming: DataFrame,
                           n: int, depth: int, store_after) -> tuple[DataFrame, DataFrame]:
     """Update the per-camera buffer of newest alarms (up to ``depth``) without reading the store.

@@ -1,11 +1,14 @@
 """Versioned Parquet tables: each write is a new numbered version, visible only once complete.
 
-A version lives in ``<root>/version-<n>/`` and may hold several datasets (for
+A version lives in a folder of its own and may hold several datasets (for
 example the store and the ids of the requests it applied). It is published
-by a ``_COMMITTED`` marker written after all its datasets are complete, so a
-reader never sees a half-written version and a crash leaves only an
-unpublished folder behind. Listing and the marker use the Hadoop file system
-API, so the same code works on HDFS, object stores and local disks.
+by an entry ``<root>/published/<n>`` that names the folder, written after all
+datasets are complete, so a reader never sees a half-written version and a
+crash leaves only an unpublished folder behind. The file ``<root>/newest``
+points at the newest version, so finding it takes the same few file-system
+calls however many versions there are. These small files go through the
+Hadoop file system API, so the same code works on HDFS, object stores and
+local disks.
 
 A dataset may also be hash-bucketed: a version then writes only the buckets
 it changed, and a manifest (one line per bucket, so its size is bounded by
@@ -17,12 +20,13 @@ whole.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^version-(\d+)(?:\.(\d+))?$")  # version-<n>[.<attempt>]
-MARKER = "_COMMITTED"
+PUBLISHED = "published"
+NEWEST = "newest"
 BUCKET = "bucket"
 _BUCKET_DIR = re.compile(r"^bucket=(-?\d+)$")
 
@@ -37,47 +41,58 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._Path = self._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _folders(self) -> list[tuple[int, str, bool]]:
-        """(version, folder, published) for every version folder, including unpublished attempts."""
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
-            return []
-        found = []
-        for status in self._fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m:
-                folder = status.getPath().toString()
-                found.append((int(m.group(1)), folder, self._fs.exists(self._Path(f"{folder}/{MARKER}"))))
-        return found
-
-    def _published(self) -> dict[int, str]:
-        return {v: folder for v, folder, ok in sorted(self._folders()) if ok}
+    def _text(self, path: str) -> str:
+        """A small file's text; empty when there is no such file."""
+        file = self._Path(path)
+        if not self._fs.exists(file):
+            return ""
+        stream = self._fs.open(file)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def _put(self, path: str, text: str, replace: bool = False) -> None:
+        stream = self._fs.create(self._Path(path), replace)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
+
+    def _entry(self, version: int) -> str:
+        return f"{self.root}/{PUBLISHED}/{version:010d}"
 
     def version_path(self, version: int) -> str:
-        """The folder of a published version, or the folder a first attempt at it would use."""
-        return self._published().get(version, f"{self.root}/version-{version:010d}")
-
-    def committed_versions(self) -> list[int]:
-        return sorted(self._published())
+        """The folder of a published version."""
+        folder = self._text(self._entry(version))
+        if not folder.endswith("\n"):
+            raise FileNotFoundError(f"version {version} of {self.root} is not published")
+        return f"{self.root}/{folder.strip()}"
 
     def is_published(self, version: int) -> bool:
-        return version in self._published()
-
-    def _all_versions(self) -> list[int]:
-        return sorted({v for v, _, _ in self._folders()})
+        return self._text(self._entry(version)).endswith("\n")  # an entry without its line break is still being written
 
-    def next_version(self) -> int:
-        """A version number above every existing folder, published or not."""
-        existing = self._all_versions()
-        return existing[-1] + 1 if existing else 1
+    def committed_versions(self) -> list[int]:
+        """All published versions, by listing them; ``latest`` does without."""
+        entries = self._Path(f"{self.root}/{PUBLISHED}")
+        if not self._fs.exists(entries):
+            return []
+        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(entries) if s.getLen())
 
     def latest(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
+        """The newest published version: the one the pointer names, or one published since."""
+        pointer = self._text(f"{self.root}/{NEWEST}")
+        version = int(pointer) if pointer.endswith("\n") else max(self.committed_versions(), default=0)
+        while self.is_published(version + 1):
+            version += 1
+        return version or None
+
+    def next_version(self) -> int:
+        return (self.latest() or 0) + 1
 
     def read(self, dataset: str, version: int | None = None) -> DataFrame | None:
         v = self.latest() if version is None else version
@@ -90,14 +105,15 @@ class VersionedTable:
 
         Partitioned datasets need their ``schema``: a version without rows has no file to tell it.
         """
-        paths = [f"{folder}/{dataset}" for _, folder in sorted(self._published().items())
-                 if self._fs.exists(self._Path(f"{folder}/{dataset}"))]
+        folders = map(self.version_path, self.committed_versions())
+        paths = [path for path in (f"{folder}/{dataset}" for folder in folders) if self._fs.exists(self._Path(path))]
         if not paths:
             return None
+        if schema is None:
+            return self.spark.read.parquet(*paths)
         # Each version is read on its own so that partition folders inside it
         # (such as alarm_month=...) are discovered per version.
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        frames = [reader.parquet(p) for p in paths]
+        frames = [self.spark.read.schema(schema).parquet(p) for p in paths]
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame, allowMissingColumns=True)
@@ -108,17 +124,12 @@ class VersionedTable:
         v = self.latest() if version is None else version
         if v is None:
             return None
-        manifest = self._Path(f"{self.version_path(v)}/{dataset}.buckets")
-        if not self._fs.exists(manifest):
+        manifest = f"{self.version_path(v)}/{dataset}.buckets"
+        if not self._fs.exists(self._Path(manifest)):
             return None
         # One line per bucket: bounded by the bucket count, so it is read to the driver.
-        lines = [r.value for r in self.spark.read.text(manifest.toString()).collect()]
-        paths = {}
-        for line in lines:
-            if line:
-                k, path = line.split("\t", 1)
-                paths[int(k)] = path
-        return paths
+        lines = (line.split("\t", 1) for line in self._text(manifest).splitlines())
+        return {int(k): path for k, path in lines}
 
     def read_buckets(self, dataset: str, buckets=None, version: int | None = None) -> DataFrame | None:
         """A bucketed dataset (or only ``buckets`` of it) as of ``version``; None when nothing is stored."""
@@ -150,70 +161,59 @@ class VersionedTable:
     def subfolders(self, dataset: str) -> dict[str, str]:
         """Name and path of the partition folders that the newest version's ``dataset`` consists of."""
         folder = f"{self.version_path(self.latest())}/{dataset}"
-        listed = self._Path(f"{folder}.folders")
-        if self._fs.exists(listed):
-            paths = [r.value for r in self.spark.read.text(listed.toString()).collect() if r.value]  # one per partition
+        if self._fs.exists(self._Path(f"{folder}.folders")):
+            paths = self._text(f"{folder}.folders").splitlines()  # one per partition
         else:
             paths = [s.getPath().toString() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
         return {p.rsplit("/", 1)[1]: p for p in paths}
 
     def publish_subfolders(self, dataset: str, paths: list[str], others: dict[str, DataFrame]) -> int:
         """A new version whose ``dataset`` is made of existing partition folders, which stay as they are, and ``others``."""
-        def write(path: str) -> None:
-            listed = self._fs.create(self._Path(f"{path}.folders"), False)
-            try:
-                listed.write(bytearray("".join(f"{p}\n" for p in sorted(paths)).encode("utf-8")))
-            finally:
-                listed.close()
-
         version = self.next_version()
-        self.write(version, others, writers={dataset: write})
+        self.write(version, others, writers={
+            dataset: lambda path: self._put(f"{path}.folders", "".join(f"{p}\n" for p in sorted(paths)))})
         return version
 
     def write(self, version: int, datasets: dict[str, DataFrame],
-              bucketed: dict[str, tuple[DataFrame, list[int]]] | None = None,
+              bucketed: dict[str, tuple[DataFrame | None, list[int]]] | None = None,
               writers: dict | None = None) -> str:
         """Write every dataset of ``version`` into a new folder, then publish it.
 
         ``bucketed`` maps a dataset to (rows with a ``bucket`` column, the
         buckets those rows replace); other buckets keep the folders the
-        previous version's manifest names. ``writers`` maps a dataset to a
-        function ``write(path)`` for datasets with their own layout (for
-        example partitioned by month). Fails if the version is published; an
-        unpublished earlier attempt is left as it is and a new attempt folder
-        is used.
+        previous version's manifest names, and None in place of rows writes
+        none. ``writers`` maps a dataset to a function ``write(path)`` for
+        datasets with their own layout (for example partitioned by month).
+        Fails if the version is published. Every attempt has its own folder,
+        so one that was cut short is left as it is.
         """
         if self.is_published(version):
             raise FileExistsError(f"version {version} of {self.root} is already published")
-        base = f"{self.root}/version-{version:010d}"
-        attempt = 0
-        while self._fs.exists(self._Path(base)):
-            attempt += 1
-            base = f"{self.root}/version-{version:010d}.{attempt}"
-        marker = self._Path(f"{base}/{MARKER}")
+        name_of_folder = f"version-{version:010d}-{uuid.uuid4().hex[:8]}"
+        base = f"{self.root}/{name_of_folder}"
         for name, df in datasets.items():
             df.write.mode("error").parquet(f"{base}/{name}")
         for name, write in (writers or {}).items():
             write(f"{base}/{name}")
         for name, (df, replaced) in (bucketed or {}).items():
-            folder = f"{base}/{name}"
-            # Rebalance groups each bucket's rows into few files and, under adaptive
-            # execution, splits an oversized bucket across tasks.
-            df.hint("rebalance", BUCKET).write.mode("error").partitionBy(BUCKET).parquet(folder)
-            written = {}
-            for status in self._fs.listStatus(self._Path(folder)):
-                m = _BUCKET_DIR.match(status.getPath().getName())
-                if m:
-                    written[int(m.group(1))] = status.getPath().toString()
-                elif status.isDirectory():
-                    raise ValueError(f"rows without a bucket number in {status.getPath().toString()}")
+            written = {} if df is None else self._write_buckets(df, f"{base}/{name}")
             previous = self.bucket_paths(name) or {}
             kept = {k: p for k, p in previous.items() if k not in set(replaced) and k not in written}
-            manifest = self._fs.create(self._Path(f"{base}/{name}.buckets"), False)
-            try:
-                text = "".join(f"{k}\t{p}\n" for k, p in sorted({**kept, **written}.items()))
-                manifest.write(bytearray(text.encode("utf-8")))
-            finally:
-                manifest.close()
-        self._fs.create(marker, False).close()
+            self._put(f"{base}/{name}.buckets", "".join(f"{k}\t{p}\n" for k, p in sorted({**kept, **written}.items())))
+        self._put(self._entry(version), f"{name_of_folder}\n")  # fails if another writer published this version
+        self._put(f"{self.root}/{NEWEST}", f"{version}\n", replace=True)
         return base
+
+    def _write_buckets(self, df: DataFrame, folder: str) -> dict[int, str]:
+        """Write rows by their ``bucket``; returns the folder of each."""
+        # Rebalance groups each bucket's rows into few files and, under adaptive
+        # execution, splits an oversized bucket across tasks.
+        df.hint("rebalance", BUCKET).write.mode("error").partitionBy(BUCKET).parquet(folder)
+        written = {}
+        for status in self._fs.listStatus(self._Path(folder)):
+            m = _BUCKET_DIR.match(status.getPath().getName())
+            if m:
+                written[int(m.group(1))] = status.getPath().toString()
+            elif status.isDirectory():
+                raise ValueError(f"rows without a bucket number in {status.getPath().toString()}")
+        return written

@@ -224,20 +224,27 @@ def test_json_lines_round_trip(spark, data_root):
             assert list(meta) == sorted(meta)
 
 
-def test_small_batches_rewrite_only_their_buckets(spark, scratch):
-    cols = "alarm_id string, camera_id string, event_ts timestamp, alarm_type string, metadata string, ingested_at timestamp"
-    base = spark.createDataFrame([(f"ALM-{i}", "CAM-1", at(i), "m", None, at(0)) for i in range(200)], cols)
-    store = AlarmStore(spark, f"{scratch}/store", base, buckets=16)
-    item = {"alarm_id": "ALM-7", "camera_id": "CAM-2", "timestamp": "2026-06-20T13:00:00Z", "alarm_type": "x"}
-    first = store.apply(requests(spark, [json.dumps(item)])).version
-    paths = store.table.bucket_paths("store")
-    assert len(paths) == 16 and all(f"version-{first:010d}" in p for p in paths.values())
-    second = store.apply(requests(spark, [json.dumps(dict(item, alarm_type="y"))], start_id=2)).version
-    paths = store.table.bucket_paths("store")
-    rewritten = [k for k, p in paths.items() if f"version-{second:010d}" in p]
-    assert len(rewritten) == 1
-    rows = _store_rows(store.current())
-    assert len(rows) == 200 and rows["ALM-7"][2] == "y" and rows["ALM-7"][0] == "CAM-2"
+def test_a_batch_writes_only_its_alarms_until_changes_are_folded_in(spark, scratch):
+    base = spark.createDataFrame([(f"made-up-{i}", "gate 4", at(i), "m", None, at(0)) for i in range(200)], EMPTY_STORE)
+    store = AlarmStore(spark, f"{scratch}/store", base, buckets=16, merge_after=2)
+
+    def apply(number, kind):
+        version = store.apply(requests(spark, [json.dumps(made_up_alarm(7, number, alarm_type=kind))], start_id=number)).version
+        rows = _store_rows(store.current())
+        assert len(rows) == 200 and rows["made-up-7"][2] == kind
+        return version
+
+    apply(1, "a")
+    first = store.table.bucket_paths("store")
+    assert len(first) == 16
+    for number, kind in ((2, "b"), (3, "c")):
+        version = apply(number, kind)
+        assert store.table.bucket_paths("store") == first
+        assert store.table.read_buckets("changes", [version]).count() == 1
+    apply(4, "d")  # two sets of changes have gathered
+    assert store.table.bucket_paths("changes") == {}
+    assert len(set(store.table.bucket_paths("store").values()) - set(first.values())) == 1
+    apply(5, "e")
 
 
 def test_latest_buffer_matches_recomputation_over_many_batches(spark, scratch):
@@ -247,7 +254,7 @@ def test_latest_buffer_matches_recomputation_over_many_batches(spark, scratch):
     rng = random.Random(11)
     cols = "alarm_id string, camera_id string, event_ts timestamp, alarm_type string, metadata string, ingested_at timestamp"
     base = spark.createDataFrame([(f"A{i}", f"C{i % 3}", at(i * 10), "m", None, at(0)) for i in range(30)], cols)
-    store = AlarmStore(spark, f"{scratch}/store", base, latest_n=3, buckets=4, latest_depth=4)
+    store = AlarmStore(spark, f"{scratch}/store", base, latest_n=3, buckets=4, latest_depth=4, merge_after=2)
     next_id = 1
     for _ in range(6):
         items = []
