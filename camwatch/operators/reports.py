@@ -180,17 +180,25 @@ def _round_micros_to_centiseconds(x100: Column) -> Column:
     return F.when(x100 < 0, -mag).otherwise(mag).cast("double") / F.lit(100.0)
 
 
-def exact_percentiles(times: DataFrame, quantiles=(0.5, 0.95)) -> DataFrame:
+def ranked_dispatches(times: DataFrame) -> DataFrame:
+    """Dispatch times with their rank ``_g`` by customer and time, stored once for all that is read from them.
+
+    They are ranked across the cluster (range-partitioned, so one large customer spans many tasks).
+    """
+    return with_gapless_index(times.select("customer_id", "dispatch_us"), ["customer_id", "dispatch_us"], index_col="_g")
+
+
+def exact_percentiles(ranked: DataFrame, quantiles=(0.5, 0.95)) -> DataFrame:
     """Per customer, continuous percentiles of valid (>= 0) dispatch times, rounded to 2 decimals.
 
-    The values are ranked once across the cluster (range-partitioned, so one
-    large customer spans many tasks). Each quantile needs only the two ranked
-    values around position q*(k-1): those ranks, for every quantile, form one
-    small table (four rows per customer) that meets the ranked values in a
-    single join.
+    ``ranked`` comes from ``ranked_dispatches``; quantiles are whole hundredths.
+    Each quantile needs only the two ranked values around position q*(k-1):
+    those ranks, for every quantile, form one small table (four rows per
+    customer) that meets the ranked values in a single join.
     """
-    valid = times.where(F.col("dispatch_us") >= 0).select("customer_id", "dispatch_us")
-    ranked = with_gapless_index(valid, ["customer_id", "dispatch_us"], index_col="_g")
+    if any(abs(q * 100 - round(q * 100)) > 1e-9 or not 0 <= q <= 1 for q in quantiles):
+        raise ValueError("quantiles must be whole hundredths from 0 to 1")
+    ranked = ranked.where(F.col("dispatch_us") >= 0)  # a customer's valid times keep consecutive ranks
     firsts = ranked.groupBy("customer_id").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("_k"))
     wanted = []
     for q in quantiles:
@@ -226,7 +234,7 @@ def exact_percentiles(times: DataFrame, quantiles=(0.5, 0.95)) -> DataFrame:
 def dispatch_percentiles(dispositions: DataFrame, alarms: DataFrame, cameras: DataFrame,
                          sites: DataFrame) -> DataFrame:
     """Per customer: dispatch counts (all, valid, negative) and exact P50 / P95 dispatch seconds."""
-    times = dispatch_times(dispositions, alarms, cameras, sites)
+    times = ranked_dispatches(dispatch_times(dispositions, alarms, cameras, sites))
     return (
         _dispatch_counts(times)
         .join(_customer_names(sites), "customer_id")
@@ -267,18 +275,14 @@ def cameras_without_confirmed(predictions: DataFrame, alarms: DataFrame, disposi
                               cameras: DataFrame, sites: DataFrame, days: int = 14) -> DataFrame:
     """Cameras with a prediction on any of their alarms but no ``true_alarm`` in [A - days, A].
 
-    A is the latest alarm time. Camera status is ignored.
+    A is the latest alarm time. It is fetched first, so that the period is a constant and the scan of
+    recent alarms skips older row groups. Camera status is ignored.
     """
-    anchor = alarms.agg(F.max("alarm_ts").alias("_a"))
+    latest = alarms.agg(F.unix_micros(F.max("alarm_ts"))).first()[0] or 0
     predicted = alarms.select("alarm_id", "camera_id").join(
         predictions.select("alarm_id"), "alarm_id", "left_semi").select("camera_id").distinct()
-    a = F.unix_micros("_a")
-    ts = F.unix_micros("alarm_ts")
-    recent = (
-        alarms.select("alarm_id", "camera_id", "alarm_ts")
-        .crossJoin(F.broadcast(anchor))  # one row
-        .where((ts >= a - F.lit(days * DAY_MICROS)) & (ts <= a))
-    )
+    recent = alarms.where(F.col("alarm_ts") >= F.timestamp_micros(F.lit(latest - days * DAY_MICROS))).select(
+        "alarm_id", "camera_id")
     confirmed = recent.join(
         dispositions.where(F.col("outcome") == TRUE_ALARM).select("alarm_id"), "alarm_id", "left_semi"
     ).select("camera_id")

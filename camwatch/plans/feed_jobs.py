@@ -58,8 +58,8 @@ def anomalies_for_export(anomalies: DataFrame) -> DataFrame:
 
 
 def write_events_csv(numbered_events: DataFrame, path: str) -> None:
-    """Write numbered events as the headed events CSV, in event_id order."""
-    write_csv(events_for_export(numbered_events), path, order_by=["event_id"])
+    """Write events as the headed events CSV, in the order that ``number_events`` leaves them in."""
+    write_csv(events_for_export(numbered_events), path)
 
 
 def write_anomalies_csv(anomalies: DataFrame, path: str) -> None:
@@ -83,7 +83,7 @@ def event_grouping_job(spark: SparkSession, feed_csv: str, out_dir: str,
     configure_session(spark)
     alarms = type_feed(read_alarms_csv(spark, feed_csv), on_error="fail").alarms
     events = group_events(alarms, threshold_seconds).checkpoint(eager=True)
-    anomalies = anomalous_cameras(camera_period_counts(events, feed_anchor(alarms)))
+    anomalies = anomalous_cameras(camera_period_counts(events, feed_anchor(events, "end")))
     events_path = f"{out_dir}/events"
     anomalies_path = f"{out_dir}/anomalies"
     write_events_csv(number_events(events), events_path)

@@ -137,7 +137,9 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
     leave the tables whole. The flag table is
     then rebuilt from the retained starts, so a camera that stops meeting a
     rule disappears. No row is refused for lateness: rows too old to affect
-    any period are simply outside the kept span.
+    any period are simply outside the kept span. Rows whose time has no zone
+    or is no time are published with their reason as dataset ``quarantine``
+    of the micro-batch's version.
     """
     table = VersionedTable(feed.sparkSession, state_root)
     b_us = micros_from_seconds(state_bucket_seconds)
@@ -156,7 +158,8 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
         name = batch_name(batch, checkpoint, batch_id)
         if table.has_batch(name):
             return  # replay of a micro-batch already published
-        rows = (type_feed(batch, on_error="fail").alarms
+        typed = type_feed(batch, on_error="quarantine")
+        rows = (typed.alarms
                 .select("camera_id", F.unix_micros("alarm_ts").alias("_us")).distinct()
                 .withColumn(BUCKET, hour())).persist()
         held = [rows]  # batch-scoped caches, released when the batch is published
@@ -165,8 +168,9 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
             batch_max = rows.agg(F.max("_us").alias("_a"))
             anchor_df = batch_max if prev_anchor is None else prev_anchor.unionByName(batch_max)
             anchor = anchor_df.agg(F.max("_a")).first()[0]
-            if anchor is None:
+            if anchor is None and batch.isEmpty():
                 return
+            newest = anchor or 0  # without any readable time there is nothing to keep or expire
             arrived = sorted(r[0] for r in rows.select(BUCKET).distinct().collect())  # hours in this batch
             affected = sorted(set(arrived) | {h + 1 for h in arrived})
             context = sorted(set(affected) | {h - 1 for h in affected})
@@ -176,8 +180,8 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
                 merged = old_times.select("camera_id", "_us").unionByName(merged)
             merged = merged.distinct().withColumn(BUCKET, hour()).persist()
             held.append(merged)
-            keep_times_from = (anchor - span_us - t_us) // b_us
-            keep_starts_from = (anchor - span_us) // b_us
+            keep_times_from = (newest - span_us - t_us) // b_us
+            keep_starts_from = (newest - span_us) // b_us
             stored_times = table.bucket_paths("times") or {}
             stored_starts = table.bucket_paths("starts") or {}
             new_times = merged.where(F.col(BUCKET).isin(arrived) & (F.col(BUCKET) >= keep_times_from))
@@ -201,6 +205,7 @@ def anomaly_flags_stream(feed: DataFrame, state_root: str, checkpoint: str, thre
             table.write(table.next_version(), {
                 "flags": flags,
                 "anchor": anchor_row,
+                "quarantine": typed.quarantine,
                 "batches": table.with_batch(name),
             }, bucketed={
                 "times": (new_times, sorted(set(arrived) | set(expired_times))),

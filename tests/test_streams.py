@@ -18,7 +18,7 @@ from camwatch.plans.ingestion import AlarmStore
 from camwatch.sources.tables import read_table, read_feed_with_row_index, table_path
 from camwatch.sources.versioned import VersionedTable
 from camwatch.streaming import jobs as streams
-from tests.helpers import alarms, at, dispositions
+from tests.helpers import alarms, at, dispositions, feed
 
 
 def _split(df, folder, order_col, pieces):
@@ -211,3 +211,15 @@ def test_expiry_drops_whole_months_and_keeps_files(spark, scratch):
     assert set(kept.inputFiles()) < before
     disp.expire_published_store(spark, f"{scratch}/store", "2040-01-01T00:00:00Z")
     assert disp.read_published_store(spark, f"{scratch}/store").count() == 0
+
+
+def test_anomaly_flags_stream_sets_unreadable_times_aside(spark, scratch):
+    """Rows made up for the test: the first file has no readable time, the second one bad row among good ones."""
+    good = [(f"made-up-{i}", f"2026-06-14T{i:02}:00:00Z", "gate 4", "m") for i in range(6)]
+    for i, rows in enumerate([[("bad-1", "yesterday", "gate 4", "m")], [*good, ("bad-2", "2026-06-14T09:00:00", "gate 4", "m")]]):
+        feed(spark, rows).coalesce(1).write.parquet(f"{scratch}/in/part-{i}")
+        stream = streams.read_stream(spark, "alarm_feed", f"{scratch}/in/part-*")
+        streams.anomaly_flags_stream(stream, f"{scratch}/state", f"{scratch}/ckpt")
+    table = VersionedTable(spark, f"{scratch}/state")
+    assert [(r.camera_id, r.recent_7d_events) for r in table.read("flags").collect()] == [("gate 4", 6)]
+    assert {r.alarm_id for r in table.read_all("quarantine").collect()} == {"bad-1", "bad-2"}
