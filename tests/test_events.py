@@ -162,6 +162,8 @@ def test_csv_exports_round_trip(spark, scratch):
     assert back[0] == ("EVT-000001", "CAM-1", "2026-06-20T12:00:00Z", "2026-06-20T12:01:00Z", 3, "motion,person")
     raw = b"".join(open(p, "rb").read() for p in sorted(__import__("glob").glob(f"{scratch}/events/part-*")))
     assert b'"motion,person"\r\n' in raw
+    ids = [line.split(b",")[0] for line in raw.splitlines() if line.startswith(b"EVT-")]
+    assert len(ids) == len(back) and ids == sorted(ids)  # the parts are in event order
     counts = spark.createDataFrame([("CAM-1", 0, 5)], "camera_id string, prior_30d_events long, recent_7d_events long")
     write_anomalies_csv(anomalous_cameras(counts), f"{scratch}/anomalies")
     text = b"".join(open(p, "rb").read() for p in sorted(__import__("glob").glob(f"{scratch}/anomalies/part-*")))
