@@ -40,12 +40,15 @@ _RANK = {w: i + 1 for i, w in enumerate(COMMON)}
 _WALKS = [row[::step] for row in KEYBOARD for step in (1, -1)]
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, enough: float = math.inf) -> float:
     """log10 of the guesses needed for ``value`` by its cheapest cut into parts.
 
     Dynamic programming over cut places: best[j] is the least cost of value[:j]. A part is a
     common word, a date, a keyboard or alphabet walk, a repeat of a shorter part, or a single
     character found by brute force.
+
+    Once every way through the value costs at least ``enough``, a lower bound of that size is
+    returned: each cut has a place among any LONGEST_PART successive ones.
     """
     best = [0.0] + [math.inf] * len(value)
     for end in range(1, len(value) + 1):
@@ -54,6 +57,8 @@ def guess_cost(value: str) -> float:
             cost = _part(value[start:end])
             if best[start] + cost < best[end]:
                 best[end] = best[start] + cost
+        if best[end] >= enough and (least := min(best[max(0, end - LONGEST_PART + 1):end + 1])) >= enough:
+            return least
     return best[-1]
 
 
@@ -89,7 +94,7 @@ def find_secrets(text: str, hard: float = HARD) -> list[tuple[int, int, str]]:
     if context:
         taken = [(a, b) for a, b, _ in found]
         for m in VALUE.finditer(text):
-            if not any(a < m.end(1) and m.start(1) < b for a, b in taken) and guess_cost(m[1][:4 * LONGEST_PART]) >= hard:
+            if not any(a < m.end(1) and m.start(1) < b for a, b in taken) and guess_cost(m[1], hard) >= hard:
                 found.append((m.start(1), m.end(1), "guess"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
