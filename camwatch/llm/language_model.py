@@ -154,10 +154,26 @@ def _level(grams: np.ndarray, counts: np.ndarray, lower: Level | None, length: i
     # What is seen here is seen in the next shorter context too; its chance there is excluded from the escape's share.
     below = 1 / 256 if lower is None else 10 ** lower.chances[np.searchsorted(lower.grams, grams & (256 ** length - 1))]
     left = 1 - np.bincount(place, below * np.ones(len(grams)), len(contexts))
-    open_ = left > 1e-9
-    whole = total + np.where(open_, different, 0)
-    escapes = np.where(open_, different / np.maximum(whole * np.where(open_, left, 1), 1e-300), 1e-12)
-    return Level(contexts, np.log10(escapes), grams, np.log10(counts / whole[place]))
+    new = np.where(left > 1e-9, _new_byte_chance(total, different, np.bincount(place, counts == 1, len(contexts))), 0)
+    escapes = np.where(new > 0, new / np.maximum(left, 1e-9), 1e-12)
+    shares = (counts - 0.5) / (total - 0.5 * different)[place]
+    return Level(contexts, np.log10(escapes), grams, np.log10(shares * (1 - new[place])))
+
+
+def _new_byte_chance(total: np.ndarray, different: np.ndarray, once: np.ndarray) -> np.ndarray:
+    """Chance that a context is next followed by a byte not seen there yet.
+
+    Each byte counted is taken out in turn: it would have been new if it was seen ``once``. These
+    cases are added up over contexts alike in total and in different followers. Where they are few,
+    half a count for each different follower decides.
+    """
+    def kind(total, different):
+        return (different * 128 + 2 * np.log2(np.maximum(total, 1))).astype(np.int64)
+
+    new = np.bincount(kind(total - 1, different - 1), once, 257 * 128)
+    seen = np.bincount(kind(total - 1, different), total - once, 257 * 128)
+    own = kind(total, different)
+    return (new[own] + 2 * different / total) / (new[own] + seen[own] + 4)
 
 
 def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
