@@ -19,6 +19,7 @@ STORE_COLUMNS = [
     "acknowledged_at", "dispatched_at", "created_at", "alarm_month",
 ]
 LOOKUP_COLUMNS = STORE_COLUMNS[:8]
+FOLD_AT = 8
 STORE_SCHEMA = ("disposition_id long, alarm_id long, camera_id long, alarm_ts timestamp, outcome string, operator_id long, "
                 "acknowledged_at timestamp, dispatched_at timestamp, created_at timestamp, alarm_month date")
 
@@ -71,25 +72,48 @@ def publish_store(spark, root: str, rows: DataFrame, orphans: DataFrame, batch:
     readers; a stream publishes one version per micro-batch, and a ``batch``
     already published is skipped, so a replay stores nothing twice. Returns
     the version written, or None when skipped.
+
+    Streamed versions are folded in levels: the batch that would be the
+    FOLD_AT-th version of a level takes in the others' rows and joins the next
+    level. Readers thus meet few versions however long the stream runs, and a
+    row is rewritten once per level.
     """
     table = VersionedTable(spark, root)
     if batch is not None and table.has_batch(batch):
         return None
     v = table.next_version()
-    table.write(v, {} if batch is None else {"batches": table.with_batch(batch)}, writers={
+    datasets = {}
+    if batch is not None:
+        levels, level = _version_levels(table), 0
+        while len(same := [old for old, own in levels.items() if own == level]) >= FOLD_AT - 1:
+            folded = table.read_all("store", STORE_SCHEMA, same)
+            rows = rows if folded is None else rows.unionByName(folded.select(*STORE_COLUMNS))
+            levels = {old: own for old, own in levels.items() if own != level}
+            level += 1
+        datasets = {"batches": table.with_batch(batch),
+                    "levels": spark.createDataFrame([*levels.items(), (v, level)], "version int, level int").coalesce(1)}
+    table.write(v, datasets, writers={
         "store": lambda path: write_store(rows, path),
         "orphans": lambda path: orphans.write.mode("error").parquet(path),
     })
     return v
 
 
+def _version_levels(table: VersionedTable) -> dict[int, int]:
+    """The versions that make up a streamed store, oldest first, and how often each was folded."""
+    levels = table.read_if_written("levels")
+    if levels is None:
+        return dict.fromkeys(table.committed_versions(), 0)
+    return {r.version: r.level for r in levels.orderBy("version").collect()}  # a few rows per level
+
+
 def read_published_store(spark, root: str, appended: bool = False) -> DataFrame:
-    """The store at ``root``: the latest build, or with ``appended`` the union of every published batch."""
+    """The store at ``root``: the latest build, or with ``appended`` the rows of every published batch."""
     table = VersionedTable(spark, root)
     if table.latest() is None:
         raise FileNotFoundError(f"no published disposition store at {root}")
     if appended:
-        df = table.read_all("store", STORE_SCHEMA)
+        df = table.read_all("store", STORE_SCHEMA, list(_version_levels(table)))
     else:
         months = sorted(table.subfolders("store").values())
         if not months:

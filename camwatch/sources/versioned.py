@@ -100,12 +100,12 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.version_path(v)}/{dataset}")
 
-    def read_all(self, dataset: str, schema: str | None = None) -> DataFrame | None:
-        """Union of ``dataset`` over every committed version that wrote it.
+    def read_all(self, dataset: str, schema: str | None = None, versions: list[int] | None = None) -> DataFrame | None:
+        """Union of ``dataset`` over the given ``versions``, or every committed one, that wrote it.
 
         Partitioned datasets need their ``schema``: a version without rows has no file to tell it.
         """
-        folders = map(self.version_path, self.committed_versions())
+        folders = map(self.version_path, self.committed_versions() if versions is None else versions)
         paths = [path for path in (f"{folder}/{dataset}" for folder in folders) if self._fs.exists(self._Path(path))]
         if not paths:
             return None
@@ -143,20 +143,21 @@ class VersionedTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether the newest version knows ``batch`` as taken in."""
-        done = self._batches()
+        done = self.read_if_written("batches")
         return done is not None and not done.where(F.col("batch") == batch).isEmpty()
 
     def with_batch(self, batch: str) -> DataFrame:
         """The batches taken in so far and ``batch``, to be written as dataset ``batches``."""
         row = self.spark.range(1).select(F.lit(batch).alias("batch"))
-        done = self._batches()
+        done = self.read_if_written("batches")
         return row if done is None else done.unionByName(row)
 
-    def _batches(self) -> DataFrame | None:
+    def read_if_written(self, dataset: str) -> DataFrame | None:
+        """``dataset`` of the newest version; None if that version has none."""
         latest = self.latest()
-        if latest is None or not self._fs.exists(self._Path(f"{self.version_path(latest)}/batches")):
+        if latest is None or not self._fs.exists(self._Path(f"{self.version_path(latest)}/{dataset}")):
             return None
-        return self.read("batches", latest)
+        return self.read(dataset, latest)
 
     def subfolders(self, dataset: str) -> dict[str, str]:
         """Name and path of the partition folders that the newest version's ``dataset`` consists of."""

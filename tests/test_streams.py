@@ -187,6 +187,19 @@ def test_disposition_that_arrives_before_its_alarm_is_stored_later_once(spark, s
     assert disp.read_published_orphans(spark, f"{scratch}/store").count() == 0
 
 
+def test_streamed_store_folds_its_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(disp, "FOLD_AT", 2)
+    table = alarms(spark, [(i, 7, at(i), "m") for i in range(5)])
+    for i in range(5):
+        rows, orphans = disp.enrich_dispositions(dispositions(spark, [(i, i, "ignored", 5, at(9), None)]), table)
+        disp.publish_store(spark, f"{scratch}/store", rows, orphans, f"batch {i}")
+        stored = disp.read_published_store(spark, f"{scratch}/store", appended=True)
+        assert sorted(r.disposition_id for r in stored.collect()) == list(range(i + 1))
+    # Five is 4 + 1: one version folded twice, and the newest.
+    levels = VersionedTable(spark, f"{scratch}/store").read("levels")
+    assert {(r.version, r.level) for r in levels.collect()} == {(4, 2), (5, 0)}
+
+
 def test_trailing_counts_before_1970_and_under_a_second_checkpoint(spark, scratch):
     old = datetime(1969, 12, 31, 23, 59, 50, tzinfo=timezone.utc)
     for i, rows in enumerate([[(1, 7, old, "m"), (2, 7, old + timedelta(seconds=5), "m")],
