@@ -21,7 +21,9 @@ PATTERNS = [
 # Words that announce a credential. A text without any of them, in any case, is not searched for values.
 CONTEXT = ["password", "passwd", "passphrase", "pwd", "secret", "token", "apikey", "api_key", "api-key", "credential",
            "private_key", "access_key", "client_key", "bearer"]
-VALUE = re.compile(r"(?i:" + "|".join(CONTEXT) + r""")s?["']?\s{0,4}(?:[:=]|=>|\bis\b)?\s{0,4}["']?([^\s"'<>,;]+)""", re.A)
+# A match ends where the value begins, so a credential word that is itself read as a value is searched from too.
+ANNOUNCED = re.compile(r"(?i:" + "|".join(CONTEXT) + r""")s?["']?\s{0,4}(?:[:=]|=>|\bis\b)?\s{0,4}["']?(?=[^\s"'<>,;])""", re.A)
+VALUE = re.compile(r"""[^\s"'<>,;]+""", re.A)
 
 # Frequent parts of passwords, most frequent first.
 COMMON = ["password", "qwerty", "letmein", "admin", "welcome", "secret", "monkey", "dragon", "master", "login", "hello",
@@ -93,9 +95,16 @@ def find_secrets(text: str, hard: float = HARD) -> list[tuple[int, int, str]]:
             found += [(m.start(), m.end(), kind) for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     if context:
         taken = [(a, b) for a, b, _ in found]
-        for m in VALUE.finditer(text):
-            if not any(a < m.end(1) and m.start(1) < b for a, b in taken) and guess_cost(m[1], hard) >= hard:
-                found.append((m.start(1), m.end(1), "guess"))
+        end = secret_end = 0
+        for m in ANNOUNCED.finditer(text):
+            start = m.end()
+            if start >= end:  # otherwise it lies in the value before, and ends with it
+                end = VALUE.match(text, start).end()
+            if start < secret_end or any(a < end and start < b for a, b in taken):
+                continue
+            if guess_cost(text[start:end], hard) >= hard:
+                found.append((start, end, "guess"))
+                secret_end = end
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
