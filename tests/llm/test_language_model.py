@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from camwatch.llm.language_model import ORDER, byte_logs, build_trie, score_texts
+from camwatch.llm.language_model import ORDER, _whole_roots, byte_logs, build_trie, score_texts
 from tests.llm.odd import ODD_TEXTS
 
 
@@ -48,6 +49,23 @@ def test_base_score_and_held_out_gain(spark, monkeypatch, frequent):
     assert sum(x.score for x in held) > sum(x.base_score for x in held)
 
 
+def test_rare_contexts_count_in_full(spark, monkeypatch):
+    rows = sample()
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(4)
+    wanted = {x.doc_id: x.score for x in score_texts(docs).collect()}
+    monkeypatch.setattr("camwatch.llm.language_model.NODES", 500)
+    assert {x.doc_id: x.score for x in score_texts(docs).collect()} == pytest.approx(wanted, rel=1e-9)
+
+
+def test_roots_are_never_cut(monkeypatch):
+    monkeypatch.setattr("camwatch.llm.language_model._ROOTED", 20)
+    roots = np.repeat([1, 2, 3, 4, 5], [3, 50, 1, 30, 7])
+    table = pa.table({"root": roots, "item": np.arange(len(roots)), "n": np.ones(len(roots), np.int64)})
+    parts = [items for items, _ in _whole_roots(table.to_batches(max_chunksize=8))]
+    assert np.concatenate(parts).tolist() == list(range(len(roots)))
+    assert len(parts) > 1 and all(roots[a[-1]] != roots[b[0]] for a, b in zip(parts, parts[1:]))
+
+
 def test_chances_after_any_context_sum_to_one(spark):
     grams = [(int.from_bytes(bytes(c), "big"), n) for c, n in [
         ([255] * ORDER + [97], 5), ([255] * (ORDER - 1) + [97, 98], 3), ([255] * (ORDER - 1) + [97, 99], 2),
