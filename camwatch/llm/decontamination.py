@@ -11,7 +11,9 @@ SHINGLE = 5
 RADIUS = 3
 # Windows are at least this wide; items of fewer than 2 * NARROWEST - 1 words cannot be told from chance.
 NARROWEST = 5
-WIDEST = 32
+# At similarity 0.8 an item of 49 words may have one word changed amid it, which leaves a run of 24 as it was. Such a
+# run contains a whole window of this width wherever the windows start; longer items keep longer runs.
+WIDEST = 12
 # The item windows' fingerprints are broadcast up to this many rows, and joined by shuffle beyond.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -27,8 +29,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     weight over all weight of both multisets of five-word shingles, each weighing more the fewer
     items have it. The best window is returned. Case and white space make no difference.
 
-    - Documents are cut into successive windows, sized to the items so that any copy of an item
-      contains a whole one. Items are cut at every word. All windows get 64-bit SimHashes.
+    - Documents are cut into successive windows, so narrow that a copy of an item contains a whole
+      unedited one, also if words were changed. Items are cut at every word. All windows get 64-bit SimHashes.
     - Fingerprints within Hamming distance 3 agree in at least one of four 16-bit blocks, so an
       equi-join on blocks finds all of them.
     - A match fixes where the item would lie in the document; that item-sized window is compared
@@ -40,7 +42,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     items = stored(benchmark.where("item_id is not null").select("item_id", _words("text").alias("words"))
                    .where(F.size("words") >= 2 * NARROWEST - 1).distinct(), "benchmark-items")
     shortest = items.agg(F.min(F.size("words"))).first()[0] or 0
-    width = min(WIDEST, max(NARROWEST, (shortest + 1) // 2))
+    # Short items can only be edited near an end: a fifth of the shingles may go, and the rest must hold a window.
+    intact = shortest - max(0, shortest - SHINGLE + 1) // 5
+    width = min(WIDEST, max(NARROWEST, (intact + 1) // 2))
     item_windows = stored(_windows(items.select("item_id", _hashes("words").alias("hashes")), "item_id", width, 1)
                           .select("item_id", F.col("start").alias("place"), F.col("print").alias("item_print")),
                           "benchmark-windows")

@@ -33,6 +33,21 @@ def test_planted_items_are_found(spark, documents):
     assert clean == {d for d, _ in rows} - {d for d, _ in wanted} - {500}
 
 
+def test_edited_copies_of_long_items_are_found(spark, documents):
+    r = random.Random(3)
+    say = lambda n: [f"w{r.randrange(3000)}" for _ in range(n)]
+    items = [(i, say(r.randrange(50, 70))) for i in range(20)]
+    rows, wanted = [], set()
+    for doc_id in range(200):
+        item, words = items[doc_id % 20]
+        copy = list(words)
+        copy[r.randrange(len(copy))] = "changed"
+        rows.append((doc_id, " ".join(say(r.randrange(60)) + copy + say(r.randrange(60)))))
+        wanted.add((doc_id, item))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items], "item_id long, text string")
+    assert {(x.doc_id, x.item_id) for x in find_benchmark_items(documents(rows), benchmark).collect()} == wanted
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = documents([(1, "a b c d e f g h i j k")])
