@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from camwatch.llm import (decontamination, embedding_copies, language_model, line_dedup, mixture, ngram_jaccard, quality,
-                          repeated_text, secrets, token_counts)
+                          repeated_passages, repeated_text, secrets, token_counts)
 
 VOCABULARY = "byte_bpe_50k.json"
 LEAST_QUALITY = 0.3
@@ -88,3 +88,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents repeated so that sources weigh as the square roots of their sizes."""
     return mixture.mix_sources(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that windows of 35 repeated words cover, and a digest of the rest."""
+    return (repeated_passages.remove_repeated_passages(table(spark, data_dir, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
