@@ -10,6 +10,8 @@ from camwatch.operators.ordering import with_gapless_index
 FANOUT = 8
 # A part of the tree holds FANOUT ** PART_LEVELS successive leaves.
 PART_LEVELS = 3
+# Successive leaves that learn together how large their tree is.
+STRETCH = 10_000
 _PROOF = "array<struct<before: string, after: string>>"
 
 
@@ -66,16 +68,20 @@ def dataset_manifest(rows: DataFrame) -> DataFrame:
 
 def _placed(leaves: DataFrame) -> DataFrame:
     """``leaves`` (name, order, digest, row) with their tree's size, their part of it and place in the part."""
-    ordered = with_gapless_index(leaves, ["name", "order"], "number")
-    trees = ordered.groupBy("name").agg(F.min("number").alias("first"), F.count("*").alias("leaves"))
+    stretch = F.floor(F.col("number") / STRETCH).alias("stretch")
+    ordered = with_gapless_index(leaves, ["name", "order"], "number").select("*", stretch)
+    # A tree's bounds reach its leaves stretch by stretch, so no task joins a whole tree.
+    tree = Window.partitionBy("name")
+    trees = ordered.groupBy("name", "stretch").agg(F.min("number").alias("first"), F.count("*").alias("leaves")).select(
+        "name", "stretch", F.min("first").over(tree).alias("first"), F.sum("leaves").over(tree).alias("leaves"))
     at, size = F.col("number") - F.col("first"), FANOUT ** PART_LEVELS
-    return ordered.join(trees, "name").select(
+    return ordered.join(trees, ["name", "stretch"]).select(
         "name", "leaves", F.floor(at / size).alias("part"), (at % size).alias("at"), "order", "digest", "row")
 
 
 def _climbed(leaves: DataFrame) -> DataFrame:
     """``leaves`` with the root of their part (node) and the proof that leads to it."""
-    leaves = leaves.withColumn("node", F.col("digest")).withColumn("proof", F.array().cast(_PROOF))
+    leaves = leaves.repartition("name", "part").withColumn("node", F.col("digest")).withColumn("proof", F.array().cast(_PROOF))
     for level in range(PART_LEVELS):
         step = FANOUT ** level
         run = (Window.partitionBy("name", "part", F.floor(F.col("at") / (step * FANOUT))).orderBy("at")
