@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camwatch.operators import audit, dispositions as disp, events as ev, ingest, reports
+from camwatch.operators import audit, dispositions as disp, events as ev, incidents, ingest, outcomes, reports
 from camwatch.operators.feed import type_feed
 from camwatch.operators.trailing import trailing_counts as _trailing_counts
 from camwatch.plans.feed_jobs import write_anomalies_csv
@@ -178,6 +178,16 @@ def relational_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.group_events(t["alarms"], THRESHOLD_SECONDS)
 
 
+def incident_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return incidents.incident_outcomes(t["alarms"], t["dispositions"], t["cameras"], t["sites"], THRESHOLD_SECONDS)
+
+
+def model_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return outcomes.model_outcomes(t["model_predictions"], t["dispositions"])
+
+
 # ---- disposition store -------------------------------------------------------
 
 def build_disposition_store(spark: SparkSession, data_dir: str) -> str:
@@ -238,6 +248,10 @@ def admit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return admitted
 
 
+def ingest_request_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.ingest_request_metrics(_requests(spark, data_dir))
+
+
 def upsert_alarm_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid item upserted as its own request; published as a new store version."""
     requests = _requests(spark, data_dir)
