@@ -71,31 +71,60 @@ def ingest_stream(requests: DataFrame, store: AlarmStore, checkpoint: str, once:
     return run(_trigger(writer, once).start(), once)
 
 
+EVENT_PIECES = ("camera_id long, start timestamp, end timestamp, alarm_count long, alarm_types array<string>")
+
+
+def _append(df: DataFrame, path: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Append the stream to Parquet files at ``path``; their log makes each micro-batch appear whole and once."""
+    writer = df.writeStream.outputMode("append").format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer, once).start(), once)
+
+
 def group_events_stream(alarms: DataFrame, sink_path: str, checkpoint: str, threshold_seconds: float = 60,
-                        lateness: str = "14 days", once: bool = True) -> StreamingQuery:
+                        lateness: str = "14 days", once: bool = True) -> list[StreamingQuery]:
     """Chain streamed alarms into per-camera events with session windows; append each event once closed.
 
-    An event closes when the watermark (latest alarm time minus ``lateness``)
-    passes its last alarm plus the gap. ``end`` is the last alarm's time.
-    Alarms later than the lateness bound may be dropped.
+    Two queries work in a row, so that no task keeps all open alarms of a busy camera:
+
+    - The first chains alarms per camera and hour, and appends each piece to files once the watermark
+      (latest alarm time minus ``lateness``) passes its last alarm plus the gap.
+    - The second chains pieces that lie within the gap of each other. Pieces arrive at most an hour and
+      a gap after later ones, which is all that it waits for.
+
+    ``end`` is the last alarm's time. An event is appended once a piece that starts over an hour later
+    has closed. Alarms later than the lateness bound may be dropped. Returns both queries.
     """
     if threshold_seconds <= 0:
         raise ValueError("streaming grouping needs a positive gap")
-    gap = f"{micros_from_seconds(threshold_seconds)} microseconds"
-    events = (
+    spark = alarms.sparkSession
+    gap_us, hour_us = micros_from_seconds(threshold_seconds), 3_600_000_000
+    pieces_path = f"{checkpoint}/pieces"
+    hour = F.floor(F.unix_micros("alarm_ts") / F.lit(hour_us)).alias("hour")
+    pieces = (
         alarms.withWatermark("alarm_ts", lateness)
-        .groupBy("camera_id", F.session_window("alarm_ts", gap).alias("session"))
-        .agg(
-            F.min("alarm_ts").alias("start"),
-            F.max("alarm_ts").alias("end"),
-            F.count(F.lit(1)).alias("alarm_count"),
-            F.array_sort(F.collect_set("alarm_type")).alias("alarm_types"),
-        )
+        .groupBy("camera_id", hour, F.session_window("alarm_ts", f"{gap_us} microseconds"))
+        .agg(F.min("alarm_ts").alias("start"), F.max("alarm_ts").alias("end"), F.count(F.lit(1)).alias("alarm_count"),
+             F.collect_set("alarm_type").alias("alarm_types"))
         .select("camera_id", "start", "end", "alarm_count", "alarm_types")
     )
-    writer = (events.writeStream.outputMode("append").format("parquet")
-              .option("path", sink_path).option("checkpointLocation", checkpoint))
-    return run(_trigger(writer, once).start(), once)
+    first = _append(pieces, pieces_path, f"{checkpoint}/pieces-query", once)
+    make_folder(spark, pieces_path)
+    length = F.unix_micros("end") - F.unix_micros("start") + F.lit(gap_us)
+    events = (
+        spark.readStream.schema(EVENT_PIECES).parquet(pieces_path)
+        .withWatermark("start", f"{hour_us + gap_us} microseconds")
+        .groupBy("camera_id", F.session_window("start", F.concat(length, F.lit(" microseconds"))))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("alarm_count").alias("alarm_count"),
+             F.array_sort(F.array_distinct(F.flatten(F.collect_set("alarm_types")))).alias("alarm_types"))
+        .select("camera_id", "start", "end", "alarm_count", "alarm_types")
+    )
+    return [first, _append(events, sink_path, f"{checkpoint}/events-query", once)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` unless it exists, so that a stream can wait there for its first files."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
 
 
 def batch_name(batch: DataFrame, checkpoint: str, batch_id: int) -> str:

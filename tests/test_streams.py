@@ -15,7 +15,7 @@ from camwatch.operators.feed import type_feed
 from camwatch.operators.ingest import latest_per_camera
 from camwatch.operators.trailing import trailing_counts
 from camwatch.plans.ingestion import AlarmStore
-from camwatch.sources.tables import read_table, read_feed_with_row_index, table_path
+from camwatch.sources.tables import ALARMS, read_table, read_feed_with_row_index, table_path
 from camwatch.sources.versioned import VersionedTable
 from camwatch.streaming import jobs as streams
 from tests.helpers import alarms, at, dispositions, feed
@@ -78,16 +78,32 @@ def test_group_events_stream_equals_batch(spark, data_dir, scratch):
     src = f"{scratch}/alarms"
     _split(alarms, src, "alarm_id", 3)
     last = alarms.agg(F.max("alarm_ts")).first()[0]
-    closing = spark.createDataFrame([(0, -1, last, "closing")], "alarm_id long, camera_id long, alarm_ts timestamp, "
-                                    "alarm_type string").withColumn("alarm_ts", F.col("alarm_ts") + F.expr("INTERVAL 15 DAYS"))
-    # The closing row arrives last, in its own file, and advances the watermark past every event.
-    closing.coalesce(1).write.parquet(f"{src}/part-999")
-    stream = streams.read_stream(spark, "alarms", f"{src}/part-*", max_files_per_trigger=1)
-    streams.group_events_stream(stream, f"{scratch}/events", f"{scratch}/ckpt", 60, "14 days")
+    closing = [(0, -1, last + timedelta(days=15), "closing"), (0, -1, last + timedelta(days=30), "closing")]
+    # The closing rows arrive last, in their own file, and advance both watermarks past every event.
+    spark.createDataFrame(closing, ALARMS).coalesce(1).write.parquet(f"{src}/part-999")
+
+    def arrived(files):
+        return streams.read_stream(spark, "alarms", f"{src}/{files}", max_files_per_trigger=1)
+
+    # Both queries stop after the first files and go on from their checkpoints.
+    for files in ("part-000", "part-*"):
+        streams.group_events_stream(arrived(files), f"{scratch}/events", f"{scratch}/ckpt", 60, "14 days")
     got = spark.read.parquet(f"{scratch}/events").where("camera_id <> -1")
     _same(got, ev.group_events(alarms, 60))
 
 
+def test_events_that_span_hours_stay_whole(spark, scratch):
+    # One camera chains over four hours, with gaps of exactly T and of a microsecond more at the hours' edges.
+    steps = [*range(0, 14_400, 60), 14_400.000001, 14_460.000001, 30_000]
+    rows = [(i, 7, at(s), "motion" if i % 2 else "person") for i, s in enumerate(steps)]
+    closing = [(0, -1, at(days=15), "closing"), (0, -1, at(days=30), "closing")]
+    alarms(spark, rows).repartition(3).write.parquet(f"{scratch}/in/a")
+    alarms(spark, closing).write.parquet(f"{scratch}/in/b")
+    streams.group_events_stream(streams.read_stream(spark, "alarms", f"{scratch}/in/*"), f"{scratch}/events",
+                                f"{scratch}/ckpt", 60, "14 days")
+    _same(spark.read.parquet(f"{scratch}/events").where("camera_id <> -1"), ev.group_events(alarms(spark, rows), 60))
+
+
 def test_trailing_counts_stream_revises_earlier_rows(spark, data_dir, scratch):
     alarms = read_table(spark, data_dir, "alarms")
     src = f"{scratch}/alarms"
