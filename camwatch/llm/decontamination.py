@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from camwatch.llm.common import stored
 
 SHINGLE = 5
 RADIUS = 3
-# Windows are at least this wide; items of fewer than 2 * NARROWEST - 1 words cannot be told from chance.
+# Windows are at least this wide; items of fewer than 2 * NARROWEST - 1 words are matched as they stand.
 NARROWEST = 5
 # At similarity 0.8 an item of 49 words may have one word changed amid it, which leaves a run of 24 as it was. Such a
 # run contains a whole window of this width wherever the windows start; longer items keep longer runs.
@@ -27,7 +30,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A document holds an item if some
     window of the item's length has a weighted similarity of at least ``similarity`` to it: shared
     weight over all weight of both multisets of five-word shingles, each weighing more the fewer
-    items have it. The best window is returned. Case and white space make no difference.
+    items have it. The best window found is returned. Case and white space make no difference.
 
     - Documents are cut into successive windows, so narrow that a copy of an item contains a whole
       unedited one, also if words were changed. Items are cut at every word. All windows get 64-bit SimHashes.
@@ -36,28 +39,31 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     - A match fixes where the item would lie in the document; that item-sized window is compared
       exactly.
 
-    Items shorter than nine words, null texts and rows without an id match nothing. Repeated
-    documents and items are reported once per pair of ids. No match gives an empty result.
+    Items of five to eight words have too few shingles for one to differ: they match where their words
+    stand as they are. Items of fewer words have no shingle and match nothing, nor do null texts and
+    rows without an id. Repeated documents and items are reported once per pair of ids. No match gives
+    an empty result.
     """
-    items = stored(benchmark.where("item_id is not null").select("item_id", _words("text").alias("words"))
-                   .where(F.size("words") >= 2 * NARROWEST - 1).distinct(), "benchmark-items")
+    known = stored(benchmark.where("item_id is not null").select("item_id", _words("text").alias("words"))
+                   .where(F.size("words") >= SHINGLE).distinct(), "benchmark-items")
+    items = known.where(F.size("words") >= 2 * NARROWEST - 1)
     shortest = items.agg(F.min(F.size("words"))).first()[0] or 0
     # Short items can only be edited near an end: a fifth of the shingles may go, and the rest must hold a window.
     intact = shortest - max(0, shortest - SHINGLE + 1) // 5
     width = min(WIDEST, max(NARROWEST, (intact + 1) // 2))
-    item_windows = stored(_windows(items.select("item_id", _hashes("words").alias("hashes")), "item_id", width, 1)
+    item_windows = stored(_windows(items, "item_id", _hashes("words"), width, 1)
                           .select("item_id", F.col("start").alias("place"), F.col("print").alias("item_print")),
                           "benchmark-windows")
     blocks = item_windows.select("*", F.explode(_blocks("item_print")).alias("block"))
     if item_windows.count() <= BROADCAST_WINDOWS:
         blocks = F.broadcast(blocks)
-    windows = _windows(docs.where("doc_id is not null").select("doc_id", _hashes(_words("text")).alias("hashes")),
-                       "doc_id", width, width)
+    windows = _windows(docs.where("doc_id is not null"), "doc_id", _hashes(_words("text")), width, width)
     near = stored(windows.select("*", F.explode(_blocks("print")).alias("block")).join(blocks, "block")
                   .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
                   .select("doc_id", "item_id", (F.col("start") - F.col("place")).alias("start")).distinct(),
                   "benchmark-candidates")
-    return _verified(near, docs, items, similarity)
+    short = known.where(F.size("words") < 2 * NARROWEST - 1)
+    return _verified(near, docs, items, similarity).unionByName(_as_they_stand(docs, short))
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -76,7 +82,18 @@ def _hashes(words: Column | str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _windows(rows: DataFrame, id_column: str, width: int, step: int) -> DataFrame:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once per row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _exploded(rows: DataFrame, kept: list[str], structs: Column) -> DataFrame:
+    """``kept`` columns and the fields of each struct in an array."""
+    # A plain explode would first filter by the array's size, and so work the array out twice.
+    return rows.select(*kept, F.explode_outer(structs).alias("each")).where("each is not null").select(*kept, "each.*")
+
+
+def _windows(rows: DataFrame, id_column: str, hashes: Column, width: int, step: int) -> DataFrame:
     """(id, start, print): SimHash of each ``width`` successive hashes, starting every ``step`` words.
 
     A SimHash bit is set if most words' hashes have it. Eight sums count all 64 bits: sum k has a
@@ -98,12 +115,12 @@ def _windows(rows: DataFrame, id_column: str, width: int, step: int) -> DataFram
             out = bit if out is None else out.bitwiseOR(bit)
         return out
 
-    places = F.sequence(F.lit(0), F.size("hashes") - width, F.lit(step))
-    prints = F.transform(places, lambda place: F.struct(
-        place.alias("start"),
-        F.aggregate(F.slice("hashes", place + 1, width), zero, add, majority).alias("print")))
-    return (rows.where(F.size("hashes") >= width).select(id_column, F.explode(prints).alias("w"))
-            .select(id_column, "w.start", "w.print"))
+    def prints(of: Column) -> Column:
+        places = F.when(F.size(of) >= width, F.sequence(F.lit(0), F.size(of) - width, F.lit(step)))
+        return F.transform(places, lambda place: F.struct(
+            place.alias("start"), F.aggregate(F.slice(of, place + 1, width), zero, add, majority).alias("print")))
+
+    return _exploded(rows, [id_column], _once(hashes, prints))
 
 
 def _blocks(fingerprint: str) -> Column:
@@ -112,6 +129,21 @@ def _blocks(fingerprint: str) -> Column:
                      for b in range(4)])
 
 
+def _as_they_stand(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Items whose words a document holds one after the other, found by an equi-join on these words."""
+    lengths = [row[0] for row in items.select(F.size("words")).distinct().collect()]  # at most four
+
+    def runs_of(n: int) -> DataFrame:
+        return _exploded(docs.where("doc_id is not null"), ["doc_id"], _once(_words("text"), lambda words: F.transform(
+            F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n)),
+            lambda at: F.struct(F.array_join(F.slice(words, at + 1, n), " ").alias("run"), at.alias("start")))))
+
+    none = docs.select("doc_id", F.lit("").alias("run"), F.lit(0).alias("start")).limit(0)
+    runs = reduce(DataFrame.unionByName, map(runs_of, lengths), none)
+    return (runs.join(items.select("item_id", F.array_join("words", " ").alias("run")), "run")
+            .groupBy("doc_id", "item_id").agg(F.lit(1.0).alias("similarity"), F.min("start").alias("start_word")))
+
+
 def _shingles(words: str) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(words) - SHINGLE + 1),
                        lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
@@ -127,10 +159,14 @@ def _verified(near: DataFrame, docs: DataFrame, items: DataFrame, similarity: fl
     item_weight = item_counts.groupBy("item_id").agg(F.sum(F.col("weight") * F.col("item_n")).alias("item_weight"))
 
     begin = F.greatest(F.col("start"), F.lit(0))
-    placed = (docs.select("doc_id", "text").join(near.join(lengths, "item_id"), "doc_id")
-              .select("doc_id", "item_id", "start",
-                      F.slice(_words("text"), begin + 1, F.col("start") + F.col("length") - begin).alias("part"))
-              .where(F.size("part") >= SHINGLE))
+    # A document's candidates come in one row, so its text is split once for all of them.
+    candidates = near.join(lengths, "item_id").select("doc_id", F.struct(
+        "item_id", "start", begin.alias("begin"), (F.col("start") + F.col("length") - begin).alias("size")).alias("c"))
+    candidates = candidates.groupBy("doc_id").agg(F.collect_list("c").alias("candidates"))
+    placed = _exploded(docs.select("doc_id", "text").join(candidates, "doc_id"), ["doc_id"], _once(
+        _words("text"), lambda words: F.transform("candidates", lambda c: F.struct(
+            c["item_id"].alias("item_id"), c["start"].alias("start"),
+            F.slice(words, c["begin"] + 1, c["size"]).alias("part"))))).where(F.size("part") >= SHINGLE)
     at = ["doc_id", "item_id", "start"]
     parts = (placed.distinct().select(*at, F.explode(_shingles("part")).alias("shingle"))
              .groupBy(*at, "shingle").agg(F.count("*").alias("n")))
