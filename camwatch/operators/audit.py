@@ -2,80 +2,68 @@
 
 Parquet enforces no keys, so this job counts what a database would have
 refused: duplicate keys, NULLs, dangling references and values outside the
-allowed sets. Every check is a grouped count or an anti-join; all checks of
-one table share its scan.
+allowed sets. All keys of a table are counted in one pass by grouping sets,
+which also carry the table's NULL and value checks.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PRIMARY_KEYS = {
-    "sites": "site_id",
-    "cameras": "camera_id",
-    "alarms": "alarm_id",
-    "dispositions": "disposition_id",
-    "model_predictions": "prediction_id",
-}
-NULLABLE = {("dispositions", "dispatched_at")}
-CAMERA_STATUSES = ["active", "inactive"]
-OUTCOMES = ["false_alarm", "true_alarm", "ignored"]
-
 
-def _row(table: str, constraint: str, violations) -> DataFrame:
-    return violations.select(F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
-                             F.col("v").cast("long").alias("violations"))
+class Rules(NamedTuple):
+    """A table's key, further unique columns, columns that may be NULL, references and allowed values."""
+    key: str
+    unique: tuple[str, ...] = ()
+    nullable: tuple[str, ...] = ()
+    references: dict[str, tuple[str, str]] = {}
+    allowed: dict[str, tuple[str, ...]] = {}
 
 
-def _key_excess(df: DataFrame, key: str) -> DataFrame:
-    """Rows minus distinct non-NULL values of ``key``, from one grouped count."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    excess = F.when(F.col(key).isNull(), F.col("n")).otherwise(F.col("n") - 1)
-    return per_key.agg(F.coalesce(F.sum(excess), F.lit(0)).alias("v"))
+RULES = {
+    "sites": Rules("site_id"),
+    "cameras": Rules("camera_id", references={"site_id": ("sites", "site_id")}, allowed={"status": ("active", "inactive")}),
+    "alarms": Rules("alarm_id", references={"camera_id": ("cameras", "camera_id")}),
+    "dispositions": Rules("disposition_id", unique=("alarm_id",), nullable=("dispatched_at",),
+                          references={"alarm_id": ("alarms", "alarm_id")},
+                          allowed={"outcome": ("false_alarm", "true_alarm", "ignored")}),
+    "model_predictions": Rules("prediction_id", references={"alarm_id": ("alarms", "alarm_id")}),
+}
 
 
-def _key_and_null_counts(df: DataFrame, key: str, required: list[str]) -> DataFrame:
-    """One row: primary-key excess (``pk``) and rows with a NULL required column (``nulls``).
+def _audit_table(name: str, rules: Rules, tables: dict[str, DataFrame]) -> DataFrame:
+    df = tables[name]
+    keys = list(dict.fromkeys([rules.key, *rules.unique, *rules.references]))
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns if c not in rules.nullable])
+    outside = {f"check_{c}": ~F.col(c).isin(*values) for c, values in rules.allowed.items()}
+    # One row per value of each key: how many rows hold it, and how many of them break the other rules.
+    counts = df.groupingSets([[k] for k in keys], *keys).agg(
+        *[F.grouping(k).alias(f"_other_than_{k}") for k in keys], F.count("*").alias("_rows"),
+        F.count_if(missing).alias("not_null"), *[F.count_if(rule).alias(c) for c, rule in outside.items()])
 
-    Both come from one grouped pass over the table; the partial aggregation
-    runs before the shuffle, so a repeated key costs one row per task.
-    """
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls"))
-    excess = F.when(F.col(key).isNull(), F.col("n")).otherwise(F.col("n") - 1)
-    return per_key.agg(F.coalesce(F.sum(excess), F.lit(0)).alias("pk"),
-                       F.coalesce(F.sum("nulls"), F.lit(0)).alias("nulls"))
+    def total(key: str, value: Column) -> Column:
+        """Sum over the values of ``key``, leaving out the rows of other grouping sets."""
+        return F.coalesce(F.sum(F.when(F.col(f"_other_than_{key}") == 0, value)), F.lit(0))
 
+    def repeated(key: str) -> Column:
+        return total(key, F.when(F.col(key).isNull(), F.col("_rows")).otherwise(F.col("_rows") - 1))
 
-def _dangling(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    keys = parent.select(F.col(pk).alias(fk)).distinct()
-    per_key = child.groupBy(fk).agg(F.count(F.lit(1)).alias("n"))  # a busy camera is one row in the join
-    return per_key.join(keys, fk, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
+    found = {"primary_key": repeated(rules.key), "not_null": total(rules.key, F.col("not_null"))}
+    found |= {c: total(rules.key, F.col(c)) for c in outside} | {f"unique_{c}": repeated(c) for c in rules.unique}
+    for column, (parent, key) in rules.references.items():
+        known = tables[parent].select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct().withColumn("_known", F.lit(1))
+        counts = counts.join(known, column, "left")
+        found["foreign_key"] = total(column, F.when(F.col(column).isNotNull() & F.col("_known").isNull(), F.col("_rows")))
+    checks = counts.agg(*[value.alias(c) for c, value in found.items()])
+    return checks.select(F.explode(F.create_map(*[x for c in found for x in (F.lit(c), F.col(c))]))
+                         .alias("constraint_name", "violations")).select(
+        F.lit(name).alias("table_name"), "constraint_name", F.col("violations").cast("long").alias("violations"))
 
 
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table_name, constraint_name) with the number of violations, zeros included."""
-    rows = []
-    for table, key in PRIMARY_KEYS.items():
-        df = tables[table]
-        required = [c for c in df.columns if (table, c) not in NULLABLE]
-        counts = _key_and_null_counts(df, key, required)
-        # Both checks come out of the one row, so the table is read and grouped once.
-        checks = F.create_map(F.lit("primary_key"), F.col("pk"), F.lit("not_null"), F.col("nulls"))
-        rows.append(counts.select(F.explode(checks).alias("constraint_name", "v")).select(
-            F.lit(table).alias("table_name"), "constraint_name", F.col("v").cast("long").alias("violations")))
-    rows.append(_row("cameras", "foreign_key", _dangling(tables["cameras"], "site_id", tables["sites"], "site_id")))
-    rows.append(_row("alarms", "foreign_key", _dangling(tables["alarms"], "camera_id", tables["cameras"], "camera_id")))
-    for table in ("dispositions", "model_predictions"):
-        rows.append(_row(table, "foreign_key", _dangling(tables[table], "alarm_id", tables["alarms"], "alarm_id")))
-    rows.append(_row("dispositions", "unique_alarm_id", _key_excess(tables["dispositions"], "alarm_id")))
-    status = F.col("status")
-    rows.append(_row("cameras", "check_status", tables["cameras"].agg(
-        F.count_if(~status.isin(CAMERA_STATUSES)).alias("v"))))
-    outcome = F.col("outcome")
-    rows.append(_row("dispositions", "check_outcome", tables["dispositions"].agg(
-        F.count_if(~outcome.isin(OUTCOMES)).alias("v"))))
-    return reduce(DataFrame.unionByName, rows)
+    return reduce(DataFrame.unionByName, [_audit_table(name, rules, tables) for name, rules in RULES.items()])

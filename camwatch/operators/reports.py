@@ -180,61 +180,58 @@ def _round_micros_to_centiseconds(x100: Column) -> Column:
     return F.when(x100 < 0, -mag).otherwise(mag).cast("double") / F.lit(100.0)
 
 
-def ranked_dispatches(times: DataFrame) -> DataFrame:
-    """Dispatch times with their rank ``_g`` by customer and time, stored once for all that is read from them.
-
-    They are ranked across the cluster (range-partitioned, so one large customer spans many tasks).
-    """
-    return with_gapless_index(times.select("customer_id", "dispatch_us"), ["customer_id", "dispatch_us"], index_col="_g")
+RANGE_BITS = 20  # values are first counted in ranges of 2**20 microseconds, about a second
 
 
-def exact_percentiles(ranked: DataFrame, quantiles=(0.5, 0.95)) -> DataFrame:
+def exact_percentiles(times: DataFrame, quantiles=(0.5, 0.95)) -> DataFrame:
     """Per customer, continuous percentiles of valid (>= 0) dispatch times, rounded to 2 decimals.
 
-    ``ranked`` comes from ``ranked_dispatches``; quantiles are whole hundredths.
-    Each quantile needs only the two ranked values around position q*(k-1):
-    those ranks, for every quantile, form one small table (four rows per
-    customer) that meets the ranked values in a single join.
+    Quantiles are whole hundredths. Each needs only the two values around position q*(k-1), found by
+    selection instead of a sort: values are counted per customer and range, the running counts tell
+    which ranges hold the wanted positions, and only the values of those ranges are counted one by
+    one. All counts are combined before they are shuffled, so a customer with most dispatches, or
+    with most of them equal, costs no more than others.
     """
     if any(abs(q * 100 - round(q * 100)) > 1e-9 or not 0 <= q <= 1 for q in quantiles):
         raise ValueError("quantiles must be whole hundredths from 0 to 1")
-    ranked = ranked.where(F.col("dispatch_us") >= 0)  # a customer's valid times keep consecutive ranks
-    firsts = ranked.groupBy("customer_id").agg(F.min("_g").alias("_first"), F.count(F.lit(1)).alias("_k"))
-    wanted = []
-    for q in quantiles:
-        hundredths = int(round(q * 100))
-        pos100 = (F.col("_k") - 1) * F.lit(hundredths)  # position q*(k-1), times 100
-        lo = F.floor(pos100 / 100).cast("long")
-        base = firsts.select("customer_id", "_first", "_k", F.lit(hundredths).alias("_q"),
-                            F.pmod(pos100, F.lit(100)).alias("_frac100"), lo.alias("_lo"))
-        wanted.append(base.select("*", F.col("_lo").alias("_rank"), F.lit("lo").alias("_side")))
-        wanted.append(base.select("*", F.least(F.col("_lo") + 1, F.col("_k") - 1).alias("_rank"),
-                                  F.lit("hi").alias("_side")))
-    targets = wanted[0]
-    for extra in wanted[1:]:
-        targets = targets.unionByName(extra)
-    picked = (
-        targets.withColumn("_g", F.col("_first") + F.col("_rank"))
-        .join(ranked.select("_g", "dispatch_us"), "_g")
-        .groupBy("customer_id", "_q", "_frac100")
-        .agg(F.max(F.when(F.col("_side") == "lo", F.col("dispatch_us"))).alias("_vlo"),
-             F.max(F.when(F.col("_side") == "hi", F.col("dispatch_us"))).alias("_vhi"))
-    )
-    x100 = F.col("_vlo") * 100 + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac100")
-    values = picked.groupBy("customer_id").pivot("_q", [int(round(q * 100)) for q in quantiles]).agg(
-        F.first(_round_micros_to_centiseconds(x100)))
-    out = firsts.select("customer_id")
-    for q in quantiles:
-        h = int(round(q * 100))
-        out = out.join(values.select("customer_id", F.col(str(h)).alias(f"p{h}_dispatch_seconds")),
-                       "customer_id", "left")
-    return out
+    valid = times.where(F.col("dispatch_us") >= 0).withColumn("_range", F.shiftright("dispatch_us", RANGE_BITS))
+
+    def running(counts: DataFrame, order: str, *keys: str) -> DataFrame:
+        """Counts with the number of values before them, among those with the same ``keys``."""
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+
+    def held(first, n):
+        """The wanted places that lie among the ``n`` values from place ``first`` on."""
+        return F.filter("_wanted", lambda w: (w["place"] >= first) & (w["place"] < first + n))
+
+    ranges = running(valid.groupBy("customer_id", "_range").agg(F.count("*").alias("_n")), "_range", "customer_id")
+    last = F.sum("_n").over(Window.partitionBy("customer_id")) - 1
+    hundredths = [int(round(q * 100)) for q in quantiles]
+    places = [F.struct(F.lit(h).alias("q"), F.lit(side).alias("side"), F.least(F.floor(last * h / 100) + side, last).alias("place"))
+              for h in hundredths for side in (0, 1)]
+    ranges = (ranges.withColumn("_last", last).withColumn("_wanted", F.array(*places))
+              .withColumn("_wanted", held(F.col("_before"), F.col("_n"))).where(F.size("_wanted") > 0)
+              .select("customer_id", "_range", "_last", "_wanted", F.col("_before").alias("_start")))
+    values = valid.join(ranges.select("customer_id", "_range"), ["customer_id", "_range"], "left_semi").groupBy(
+        "customer_id", "_range", "dispatch_us").agg(F.count("*").alias("_n"))
+    found = (running(values, "dispatch_us", "customer_id", "_range").join(ranges, ["customer_id", "_range"])
+             .select("customer_id", "_last", "dispatch_us", F.explode(held(F.col("_start") + F.col("_before"), F.col("_n"))).alias("w")))
+
+    def value(h: int, side: int):
+        return F.max(F.when((F.col("w.q") == h) & (F.col("w.side") == side), F.col("dispatch_us")))
+
+    def between(h: int):
+        # The place q*(k-1) lies this many hundredths of the way from the lower value to the upper.
+        return _round_micros_to_centiseconds(value(h, 0) * 100 + (value(h, 1) - value(h, 0)) * (F.max("_last") * h % 100))
+
+    return found.groupBy("customer_id").agg(*[between(h).alias(f"p{h}_dispatch_seconds") for h in hundredths])
 
 
 def dispatch_percentiles(dispositions: DataFrame, alarms: DataFrame, cameras: DataFrame,
                          sites: DataFrame) -> DataFrame:
     """Per customer: dispatch counts (all, valid, negative) and exact P50 / P95 dispatch seconds."""
-    times = ranked_dispatches(dispatch_times(dispositions, alarms, cameras, sites))
+    times = dispatch_times(dispositions, alarms, cameras, sites).checkpoint()
     return (
         _dispatch_counts(times)
         .join(_customer_names(sites), "customer_id")

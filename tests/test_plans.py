@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from camwatch.operators import audit
 from camwatch.operators import dispositions as disp
 from camwatch.operators import events as ev
 from camwatch.operators import reports
@@ -47,3 +48,17 @@ def test_lookup_prunes_months(spark, data_root, scratch):
     plan = _plan(found)
     assert "PartitionFilters: [isnotnull(alarm_month" in plan or re.search(r"PartitionFilters: \[.*alarm_month", plan)
     assert found.count() == rows.where("camera_id = 7 and alarm_ts >= '2026-06-01' and alarm_ts < '2026-06-15'").count()
+
+
+def test_audit_reads_each_table_once_for_its_own_rules(spark, data_root):
+    t = load_tables(spark, f"{data_root}/sf0.001")
+    plan = audit.audit_constraints(t)._jdf.queryExecution().optimizedPlan().toString()
+    # Alarms are read for their own rules, and as the keys that dispositions and predictions refer to.
+    assert {name: plan.count(column) for name, column in {"dispositions": "Relation [disposition_id", "alarms": "Relation [alarm_id",
+            "model_predictions": "Relation [prediction_id"}.items()} == {"dispositions": 1, "alarms": 3, "model_predictions": 1}
+
+
+def test_percentiles_sort_no_dispatches_globally(spark, data_root):
+    t = load_tables(spark, f"{data_root}/sf0.001")
+    times = reports.dispatch_times(t["dispositions"], t["alarms"], t["cameras"], t["sites"])
+    assert "rangepartitioning" not in _plan(reports.exact_percentiles(times))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -124,3 +126,20 @@ def test_approx_percentiles_within_one_percent_rank(spark, data_root):
             i = max(1, math.floor((q - 0.01) * k))
             j = min(k, math.ceil((q + 0.01) * k))
             assert vals[i - 1] <= value <= vals[j - 1], (cust, q)
+
+
+def test_exact_percentiles_equal_a_sort(spark):
+    """Many equal values, values far apart, and values within one range of the first count."""
+    draw = random.Random(5)
+    values = {1: [0] * 500 + [7], 2: [draw.randrange(10**12) for _ in range(301)], 3: [draw.randrange(10**5) for _ in range(200)],
+              4: [3_141_592], 5: [10**6, 2 * 10**6], 6: [-5]}
+    rows = [(c, v) for c, many in values.items() for v in many] + [(2, -1)]
+    found = {r.customer_id: r[1:] for r in reports.exact_percentiles(
+        spark.createDataFrame(rows, "customer_id long, dispatch_us long"), (0, 0.5, 0.95, 1)).collect()}
+    for customer, many in values.items():
+        many = sorted(v for v in many if v >= 0)
+        for q, got in zip((0, 50, 95, 100), found.pop(customer, ())):
+            whole, part = divmod((len(many) - 1) * q, 100)
+            exact = Decimal(many[whole] * 100 + (many[min(whole + 1, len(many) - 1)] - many[whole]) * part) / 10**8
+            assert got == float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
+    assert not found
