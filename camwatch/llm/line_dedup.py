@@ -87,10 +87,10 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("lost_lines")))
     kept = F.arrow_udf(_without, "struct<text:string,n_lines:long,n_dropped:long>")("text", "lost_lines")
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    return (docs.join(lost.withColumnRenamed("doc_id", "loser"), F.col("doc_id") == F.col("loser"), "left")
-            .withColumn("kept_lines", kept)
-            .select(*[F.col("kept_lines.text") if c == "text" else F.col(c) for c in docs.columns if c in others or c == "text"],
-                    "kept_lines.n_lines", "kept_lines.n_dropped"))
+    return (docs.select("doc_id", "text", F.struct(*others).alias("row")).join(lost, "doc_id", "left")
+            .select("row", kept.alias("kept"))
+            .select(*[F.col("kept.text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c in others or c == "text"],
+                    "kept.n_lines", "kept.n_dropped"))
 
 
 def _key(line: bytes) -> bytes | None:

@@ -48,10 +48,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, temperature:
         rates = F.broadcast(rates)
 
     order = F.xxhash64(F.lit(seed), "doc_id", "text", "copy")
-    return (docs.join(rates, F.col("source").eqNullSafe(F.col("named")))
+    others = [c for c in docs.columns if c not in ("text", "copy")]
+    return (docs.select("doc_id", "text", "source", F.struct(*others).alias("row"))
+            .join(rates, F.col("source").eqNullSafe(F.col("named")))
             .withColumn("copies", _draw(seed)).where("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-            .select(*[c for c in docs.columns if c != "copy"], "copy")
+            .select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "copy"], "copy")
             .repartition(order).sortWithinPartitions(order))
 
 

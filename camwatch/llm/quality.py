@@ -180,7 +180,7 @@ def train(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS) ->
     picked = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
               .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels))
     features = F.arrow_udf(lambda t: pa.array(text_features(t).tolist(), pa.list_(pa.float64())), "array<double>")
-    rows = (docs.join(F.broadcast(picked.withColumnRenamed("quality", "is_good")), "doc_id")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(picked.withColumnRenamed("quality", "is_good")), "doc_id")
             .select("doc_id", "is_good", features("text").alias("features")).orderBy("doc_id").limit(2 * most_labels).toPandas())
     matrix = np.array(rows["features"].tolist(), float).reshape(-1, len(FEATURES))
     return fit(matrix, rows["is_good"].to_numpy(float))
