@@ -16,6 +16,7 @@ from camwatch.operators.feed import type_feed
 from camwatch.operators.trailing import trailing_counts as _trailing_counts
 from camwatch.plans.feed_jobs import write_anomalies_csv
 from camwatch.plans.ingestion import AlarmStore, single_item_upsert
+from camwatch.plans.relational_load import load_relational_tables as load_with_rules
 from camwatch.session import configure_session, scratch_dir
 from camwatch.sources.tables import load_tables, read_feed_with_row_index, read_table, table_path
 from camwatch.sources.versioned import VersionedTable
@@ -173,6 +174,11 @@ def audit_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_constraints(_tables(spark, data_dir))
 
 
+def load_relational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the relational tables with their rules enforced and report the rows kept out."""
+    return load_with_rules(spark, _tables(spark, data_dir), scratch_dir(spark, "relational")).report
+
+
 def relational_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return ev.group_events(t["alarms"], THRESHOLD_SECONDS)
