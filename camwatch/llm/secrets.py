@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,8 +24,9 @@ CONTEXT = ["password", "passwd", "passphrase", "pwd", "secret", "token", "apikey
 # A match ends where the value begins, so a credential word that is itself read as a value is searched from too.
 ANNOUNCED = re.compile(r"(?i:" + "|".join(CONTEXT) + r""")s?["']?\s{0,4}(?:[:=]|=>|\bis\b)?\s{0,4}["']?(?=[^\s"'<>,;])""", re.A)
 VALUE = re.compile(r"""[^\s"'<>,;]+""", re.A)
+ENDS = ".:!?)"  # punctuation that may follow a value, and adds nothing to it
 
-# Frequent parts of passwords, most frequent first.
+# Frequent parts of passwords, most frequent first. Words of the searched texts follow them.
 COMMON = ["password", "qwerty", "letmein", "admin", "welcome", "secret", "monkey", "dragon", "master", "login", "hello",
           "iloveyou", "princess", "sunshine", "shadow", "football", "baseball", "superman", "batman", "trustno1",
           "access", "token", "changeme", "default", "example", "test", "user", "root", "guest", "love", "summer",
@@ -37,56 +38,80 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\
 LONGEST_PART = 26
 # Values that need at least 10**10 guesses count as secrets.
 HARD = 10.0
+# This many of the texts' words are learnt, the ones in most documents; rarer ones are about as hard to guess as their letters.
+MOST_WORDS = 50_000
+# A word of prose: letters alone between blanks or punctuation. Letters within a value are none, so secrets aren't learnt.
+PROSE_WORD = r"""(?<![^\s("'])([A-Za-z][a-z]{2,25})(?=[\s.,;:!?)"']|$)"""
+REMEMBERED = 100_000
 
-_RANK = {w: i + 1 for i, w in enumerate(COMMON)}
 _WALKS = [row[::step] for row in KEYBOARD for step in (1, -1)]
 
 
-def guess_cost(value: str, enough: float = math.inf) -> float:
-    """log10 of the guesses needed for ``value`` by its cheapest cut into parts.
+class Guesser:
+    """How many guesses a value takes when words are tried in the order of ``COMMON`` and then ``words``."""
+
+    def __init__(self, words: Iterable[str] = ()):
+        self.rank = {w: i + 1 for i, w in enumerate(dict.fromkeys([*COMMON, *words]))}
+        self.parts: dict[str, float] = {}
+
+    def cost(self, value: str, enough: float = math.inf) -> float:
+        """log10 of the guesses needed for ``value`` by its cheapest cut into parts.
+
+        Dynamic programming over cut places: best[j] is the least cost of value[:j]. A part is a
+        known word, a date, a keyboard or alphabet walk, a repeat of a shorter part, or a single
+        character found by brute force.
+
+        Once every way through the value costs at least ``enough``, a lower bound of that size is
+        returned: each cut has a place among any LONGEST_PART successive ones.
+        """
+        best = [0.0] + [math.inf] * len(value)
+        for end in range(1, len(value) + 1):
+            best[end] = best[end - 1] + _character(value[end - 1])
+            for start in range(max(0, end - LONGEST_PART), end - 1):
+                cost = self.part(value[start:end])
+                if best[start] + cost < best[end]:
+                    best[end] = best[start] + cost
+            if best[end] >= enough and (least := min(best[max(0, end - LONGEST_PART + 1):end + 1])) >= enough:
+                return least
+        return best[-1]
+
+    def part(self, part: str) -> float:
+        if part not in self.parts:
+            if len(self.parts) >= REMEMBERED:
+                self.parts.clear()
+            self.parts[part] = self._part(part)
+        return self.parts[part]
+
+    def _part(self, part: str) -> float:
+        lower, cost = part.lower(), math.inf
+        if lower in self.rank:
+            cost = math.log10(self.rank[lower] + 1) + (part != lower) * math.log10(4)
+        if len(part) >= 3 and any(lower in walk for walk in _WALKS):
+            cost = min(cost, math.log10(len(_WALKS) * 10 * len(part)))
+        if 4 <= len(part) <= 10 and DATE.fullmatch(part):
+            cost = min(cost, math.log10(366 * 120) if len(part) > 4 else math.log10(120))
+        for size in range(1, len(part) // 2 + 1):
+            if len(part) % size == 0 and part == part[:size] * (len(part) // size):
+                unit = sum(map(_character, part[:size]))
+                if size > 1:
+                    unit = min(self.part(part[:size]), unit)
+                cost = min(cost, unit + math.log10(len(part) // size))
+                break
+        return cost
 
-    Dynamic programming over cut places: best[j] is the least cost of value[:j]. A part is a
-    common word, a date, a keyboard or alphabet walk, a repeat of a shorter part, or a single
-    character found by brute force.
 
-    Once every way through the value costs at least ``enough``, a lower bound of that size is
-    returned: each cut has a place among any LONGEST_PART successive ones.
-    """
-    best = [0.0] + [math.inf] * len(value)
-    for end in range(1, len(value) + 1):
-        best[end] = best[end - 1] + _character(value[end - 1])
-        for start in range(max(0, end - LONGEST_PART), end - 1):
-            cost = _part(value[start:end])
-            if best[start] + cost < best[end]:
-                best[end] = best[start] + cost
-        if best[end] >= enough and (least := min(best[max(0, end - LONGEST_PART + 1):end + 1])) >= enough:
-            return least
-    return best[-1]
+def guess_cost(value: str, enough: float = math.inf) -> float:
+    """As ``Guesser.cost``, with common parts of passwords as the only known words."""
+    return Guesser().cost(value, enough)
 
 
 def _character(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isalpha() and c.isascii() else 33 if c.isascii() else 1000)
 
 
-@lru_cache(maxsize=100_000)
-def _part(part: str) -> float:
-    lower, cost = part.lower(), math.inf
-    if lower in _RANK:
-        cost = math.log10(_RANK[lower] + 1) + (part != lower) * math.log10(4)
-    if len(part) >= 3 and any(lower in walk for walk in _WALKS):
-        cost = min(cost, math.log10(len(_WALKS) * 10 * len(part)))
-    if 4 <= len(part) <= 10 and DATE.fullmatch(part):
-        cost = min(cost, math.log10(366 * 120) if len(part) > 4 else math.log10(120))
-    for size in range(1, len(part) // 2 + 1):
-        if len(part) % size == 0 and part == part[:size] * (len(part) // size):
-            unit = sum(map(_character, part[:size])) if size == 1 else min(_part(part[:size]), sum(map(_character, part[:size])))
-            cost = min(cost, unit + math.log10(len(part) // size))
-            break
-    return cost
-
-
-def find_secrets(text: str, hard: float = HARD) -> list[tuple[int, int, str]]:
+def find_secrets(text: str, hard: float = HARD, guesser: Guesser | None = None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret by start, then kind; places in code points, end exclusive."""
+    guesser = guesser or Guesser()
     lower = text.lower()
     found = []
     context = any(w in lower for w in CONTEXT)
@@ -102,22 +127,38 @@ def find_secrets(text: str, hard: float = HARD) -> list[tuple[int, int, str]]:
                 end = VALUE.match(text, start).end()
             if start < secret_end or any(a < end and start < b for a, b in taken):
                 continue
-            if guess_cost(text[start:end], hard) >= hard:
+            if guesser.cost(text[start:end].rstrip(ENDS), hard) >= hard:
                 found.append((start, end, "guess"))
                 secret_end = end
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
-def secret_spans(text: Column) -> Column:
+def prose_words(docs: DataFrame, most: int = MOST_WORDS) -> list[str]:
+    """The words of ``docs`` that stand in most documents, at least in two, most frequent first; at most ``most``."""
+    words = F.transform(F.regexp_extract_all("text", F.lit(PROSE_WORD), F.lit(1)), F.lower)
+    counted = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count().where("count > 1")
+    return [row.word for row in counted.orderBy(F.desc("count"), "word").limit(most).collect()]
+
+
+def secret_spans(text: Column, words: Iterable[str] = ()) -> Column:
     """Array of (start, end, kind) structs for a text column; null and empty texts have none."""
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
+    known, ready = list(words), []
 
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"start": a, "end": b, "kind": k} for a, b, k in find_secrets(t.as_py() or "")] for t in texts], kind)
+        if not ready:
+            ready.append(Guesser(known))
+        return pa.array([[{"start": a, "end": b, "kind": k} for a, b, k in find_secrets(t.as_py() or "", guesser=ready[0])]
+                         for t in texts], kind)
 
     return F.arrow_udf(spans, "array<struct<start:long,end:long,kind:string>>")(text)
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """doc_id and found (array of start, end, kind), one row per input row."""
-    return docs.select("doc_id", secret_spans(F.col("text")).alias("found"))
+    """doc_id and found (array of start, end, kind), one row per input row, repeated rows included.
+
+    Fixed patterns find secrets of known form. Behind words such as "password", any other value
+    counts too that is hard to guess for someone who knows the words of ``docs``. Null and empty texts
+    hold none, and an empty table gives no rows.
+    """
+    return docs.select("doc_id", secret_spans(F.col("text"), prose_words(docs)).alias("found"))
