@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from camwatch.llm.common import stored
+
 KINDS = ["assign", "access", "hex", "guess"]
 # Kind, pattern, group to measure, and least length of that group. A match that is too short is dropped.
 PATTERNS = [
@@ -134,10 +136,21 @@ def find_secrets(text: str, hard: float = HARD, guesser: Guesser | None = None)
 
 
 def prose_words(docs: DataFrame, most: int = MOST_WORDS) -> list[str]:
-    """The words of ``docs`` that stand in most documents, at least in two, most frequent first; at most ``most``."""
+    """The words of ``docs`` that stand in most documents, at least in two, most frequent first; at most ``most``.
+
+    Words are taken by classes of like frequency, each of them whole, so the driver gets only the words it keeps.
+    """
     words = F.transform(F.regexp_extract_all("text", F.lit(PROSE_WORD), F.lit(1)), F.lower)
-    counted = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count().where("count > 1")
-    return [row.word for row in counted.orderBy(F.desc("count"), "word").limit(most).collect()]
+    counted = stored(docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").agg(F.count("*").alias("docs"))
+                     .where("docs > 1").withColumn("class", F.floor(F.log2("docs") * 8)), "prose-words")
+    least = None
+    for row in counted.groupBy("class").count().orderBy(F.desc("class")).collect():  # a few hundred classes
+        most -= row["count"]
+        if most < 0:
+            break
+        least = row["class"]
+    kept = counted.where(F.col("class") >= F.lit(least)).orderBy(F.desc("docs"), "word")
+    return [row.word for row in kept.collect()]
 
 
 def secret_spans(text: Column, words: Iterable[str] = ()) -> Column:
