@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from camwatch.llm.embedding_copies import near_duplicate_vectors
+from camwatch.llm.embedding_copies import most_different_signs, near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -32,3 +32,17 @@ def test_missing_ids_and_empty_table(spark):
     found = sorted(map(tuple, near_duplicate_vectors(vectors).collect()), key=str)
     assert found == [(2, 1, 2, True), (2, 1, 2, True), (None, 0, None, None)]
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_sketches_keep_pairs_at_the_threshold_and_drop_unrelated_ones():
+    r = np.random.default_rng(3)
+    a, other = r.standard_normal((2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (other * a).sum(axis=1, keepdims=True) * a
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.95 * a + np.sqrt(1 - 0.95 ** 2) * other
+    directions = r.standard_normal((64, 512))
+    signs = lambda m: m @ directions >= 0
+    most = most_different_signs(512, 0.95)
+    assert ((signs(a) != signs(near)).sum(axis=1) <= most).all()
+    assert ((signs(a) != signs(other)).sum(axis=1) > most).all()
