@@ -7,6 +7,7 @@ row groups by the camera/time sort.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -65,7 +66,8 @@ def write_store(rows: DataFrame, path: str) -> None:
     ordered.write.mode("error").partitionBy("alarm_month").parquet(path)
 
 
-def publish_store(spark, root: str, rows: DataFrame, orphans: DataFrame, batch: str | None = None) -> int | None:
+def publish_store(spark, root: str, rows: DataFrame, orphans: DataFrame, batch: str | None = None,
+                  alarm_files: str = "") -> int | None:
     """Publish store rows and their orphan report as one version of the store at ``root``.
 
     A full build publishes the next version, which replaces the store for
@@ -77,6 +79,10 @@ def publish_store(spark, root: str, rows: DataFrame, orphans: DataFrame, batch:
     FOLD_AT-th version of a level takes in the others' rows and joins the next
     level. Readers thus meet few versions however long the stream runs, and a
     row is rewritten once per level.
+
+    A streamed version also records which ``alarm_files`` (see ``state_of_files``)
+    its orphans were tried against. Orphans tried against the same files earlier
+    keep waiting where they are; ``orphans`` takes the place of all others.
     """
     table = VersionedTable(spark, root)
     if batch is not None and table.has_batch(batch):
@@ -90,7 +96,10 @@ def publish_store(spark, root: str, rows: DataFrame, orphans: DataFrame, batch:
             rows = rows if folded is None else rows.unionByName(folded.select(*STORE_COLUMNS))
             levels = {old: own for old, own in levels.items() if own != level}
             level += 1
+        waiting = {old: files for old, files in _waiting_versions(table).items() if files and files == alarm_files}
         datasets = {"batches": table.with_batch(batch),
+                    "waiting": spark.createDataFrame([*waiting.items(), (v, alarm_files)],
+                                                     "version int, alarm_files string").coalesce(1),
                     "levels": spark.createDataFrame([*levels.items(), (v, level)], "version int, level int").coalesce(1)}
     table.write(v, datasets, writers={
         "store": lambda path: write_store(rows, path),
@@ -133,9 +142,29 @@ def expire_published_store(spark, root: str, as_of, months: int = 24) -> int:
     return table.publish_subfolders("store", kept, {"orphans": table.read("orphans")})
 
 
-def read_published_orphans(spark, root: str) -> DataFrame | None:
-    """Dispositions that match no alarm as of the newest version."""
-    return VersionedTable(spark, root).read("orphans")
+def state_of_files(df: DataFrame) -> str:
+    """A short name for the set of files that ``df`` reads; empty if it reads none."""
+    files = sorted(df.inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest() if files else ""
+
+
+def _waiting_versions(table: VersionedTable) -> dict[int, str]:
+    """The versions whose orphans still match no alarm, and the alarm files these were last tried against."""
+    waiting = table.read_if_written("waiting")
+    if waiting is None:
+        latest = table.latest()
+        return {} if latest is None else {latest: ""}
+    return {r.version: r.alarm_files for r in waiting.collect()}  # a row per batch since alarms last arrived
+
+
+def read_published_orphans(spark, root: str, untried: str | None = None) -> DataFrame | None:
+    """Dispositions that match no alarm as of the newest version; None if there are none to read.
+
+    With ``untried``, only those not yet tried against the alarm files of that state.
+    """
+    table = VersionedTable(spark, root)
+    versions = [v for v, files in _waiting_versions(table).items() if not untried or files != untried]
+    return table.read_all("orphans", versions=versions)
 
 
 def read_store(spark, path: str, keep_from=None) -> DataFrame:

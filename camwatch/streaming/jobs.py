@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from camwatch.functions.numeric import micros_from_seconds
-from camwatch.operators.dispositions import enrich_dispositions, publish_store, read_published_orphans
+from camwatch.operators.dispositions import enrich_dispositions, publish_store, read_published_orphans, state_of_files
 from camwatch.operators.events import (
     DAY_MICROS,
     anomalous_cameras,
@@ -310,18 +310,21 @@ def disposition_store_stream(dispositions: DataFrame, alarms: Callable[[], DataF
 
     ``alarms`` opens the alarms table; it is called for every micro-batch, so
     alarms that arrive while the stream runs are seen. Each micro-batch is
-    published as its own store version, holding its rows (by month) and all
-    dispositions that still match no alarm; the next batch tries those again.
+    published as its own store version, holding its rows (by month) and the
+    dispositions that match no alarm. These wait and are tried again once the
+    alarms table has other files; until then no batch reads them.
     A replayed batch is recognised and writes nothing, so no disposition is
     stored twice. Read the result with
     ``read_published_store(spark, store_root, appended=True)``.
     """
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         configure_session(batch.sparkSession)
-        waiting = read_published_orphans(batch.sparkSession, store_root)
+        table = alarms()
+        files = state_of_files(table)
+        waiting = read_published_orphans(batch.sparkSession, store_root, untried=files)
         tried = batch if waiting is None else batch.unionByName(waiting)
-        rows, orphans = enrich_dispositions(tried, alarms())
-        publish_store(batch.sparkSession, store_root, rows, orphans, batch_name(batch, checkpoint, batch_id))
+        rows, orphans = enrich_dispositions(tried, table)
+        publish_store(batch.sparkSession, store_root, rows, orphans, batch_name(batch, checkpoint, batch_id), files)
 
     writer = dispositions.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, once).start(), once)

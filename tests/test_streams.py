@@ -203,6 +203,26 @@ def test_disposition_that_arrives_before_its_alarm_is_stored_later_once(spark, s
     assert disp.read_published_orphans(spark, f"{scratch}/store").count() == 0
 
 
+def test_waiting_dispositions_are_read_again_only_once_alarms_arrive(spark, scratch):
+    alarms(spark, [(1, 7, at(1), "m")]).write.parquet(f"{scratch}/alarms")
+    root = f"{scratch}/store"
+
+    def arrive(i, alarm_id):
+        dispositions(spark, [(i, alarm_id, "ignored", 5, at(9), None)]).write.mode("append").parquet(f"{scratch}/in")
+        stream = streams.read_stream(spark, "dispositions", f"{scratch}/in")
+        streams.disposition_store_stream(stream, lambda: spark.read.parquet(f"{scratch}/alarms"), root, f"{scratch}/ckpt")
+        stored = disp.read_published_store(spark, root, appended=True).collect()
+        return {r.disposition_id for r in stored}, {r.disposition_id for r in disp.read_published_orphans(spark, root).collect()}
+
+    assert arrive(1, 2) == (set(), {1})
+    first = set(disp.read_published_orphans(spark, root).inputFiles())
+    assert arrive(2, 3) == (set(), {1, 2})
+    assert first < set(disp.read_published_orphans(spark, root).inputFiles())  # left where it was
+    assert disp.read_published_orphans(spark, root, untried=disp.state_of_files(spark.read.parquet(f"{scratch}/alarms"))) is None
+    alarms(spark, [(2, 7, at(2), "m")]).write.mode("append").parquet(f"{scratch}/alarms")
+    assert arrive(3, 1) == ({1, 3}, {2})
+
+
 def test_streamed_store_folds_its_versions(spark, scratch, monkeypatch):
     monkeypatch.setattr(disp, "FOLD_AT", 2)
     table = alarms(spark, [(i, 7, at(i), "m") for i in range(5)])
