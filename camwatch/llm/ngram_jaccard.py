@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from camwatch.llm.common import groups, map_arrow, map_stream, stored
 from camwatch.llm.components import connected_components
-from camwatch.llm.tiles import tile_members
+from camwatch.llm.tiles import TILE_ROWS, key_members, pivot_tiles, remaining_tiles
 from camwatch.llm.words import _PLACE, mix, shingle_sets
 
 _U = np.uint64
 ROWS_PER_BAND = 4
 MISS = 1e-7
 BITS_PER_ELEMENT = 4
+# Shingles that the sets of a tile hold together, about; 32 MB.
+TILE_SHINGLES = 1 << 22
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -37,6 +39,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     - In a tile, hashed bitmaps bound each pair's overlap from above by bit counts; pairs that
       could still link are settled by intersecting the sorted sets. Tiles return a spanning
       forest, never all pairs.
+    - A group too large for one tile is first compared with a few pivots. Only members that this
+      leaves outside the group's largest component are then compared with all others.
 
     A null or blank text has an empty set and links with nothing. A row without doc_id gets a
     null component_id and takes no part. Repeated rows each get their row back.
@@ -46,15 +50,21 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         "doc_id long, n_shingles long, node binary, keys array<long>"), "shingle-sketch")
     known = sketch.where("doc_id is not null and node is not null")
     nodes = known.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    members = stored(tile_members(known.dropDuplicates(["node"]), merge_equal=True), "tiles")
-
-    wanted = members.select("node").distinct().join(nodes, "node").select("doc_id").distinct()
-    sets = map_arrow(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text"),
-                     lambda b: _sets(b, words), "node binary, items binary")
-    tiles = members.join(sets, "node").repartition("key", "a", "b").sortWithinPartitions("key", "a", "b")
-    links = map_stream(tiles, lambda batches: _links(batches, percent), "a binary, b binary")
-
-    components = connected_components(links)
+    members = stored(key_members(known.dropDuplicates(["node"]).withColumn("weight", F.col("n_shingles")),
+                                 TILE_ROWS, TILE_SHINGLES), "tile-keys")
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        wanted = tiles.select("node").distinct().join(nodes, "node").select("doc_id").distinct()
+        sets = map_arrow(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text"),
+                         lambda b: _sets(b, words), "node binary, items binary")
+        met = tiles.join(sets, "node").repartition("key", "a", "b").sortWithinPartitions("key", "a", "b")
+        return map_stream(met, lambda batches: _links(batches, percent), "a binary, b binary")
+
+    components = connected_components(links_in(pivot_tiles(members)))
+    remaining = stored(remaining_tiles(members, components), "remaining-tiles")
+    if not remaining.isEmpty():
+        known_links = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = connected_components(known_links.unionByName(links_in(remaining)))
     linked = nodes.join(components, "node")
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = linked.join(smallest, "component").select("node", "component_id")

@@ -8,7 +8,7 @@ SCHEMA = "vec_id long, embedding array<float>, label int"
 
 
 def test_links_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr("camwatch.llm.tiles.tile_members.__defaults__", (False, 20))
+    monkeypatch.setattr("camwatch.llm.tiles.tile_members.__defaults__", (20,))
     r = np.random.default_rng(2)
     centres = r.standard_normal((12, 32))
     vectors = np.concatenate([c + 0.12 * r.standard_normal((15, 32)) for c in centres] + [centres[:3]] * 30).astype(np.float32)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from camwatch.llm.ngram_jaccard import keep_one_of_each_group, near_copy_groups, spanning_links
+from camwatch.llm.tiles import key_members, pivot_tiles, remaining_tiles
 from tests.llm.odd import ODD_TEXTS
 
 
@@ -56,12 +57,39 @@ def test_groups_match_brute_force(documents, words, percent):
 
 
 def test_large_group_is_cut_into_tiles(documents, monkeypatch):
-    monkeypatch.setattr("camwatch.llm.tiles.tile_members.__defaults__", (False, 6))
+    monkeypatch.setattr("camwatch.llm.ngram_jaccard.TILE_ROWS", 6)
     rows = list(enumerate(family(3, 60, 90, 8)))
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(documents(rows), 4, 85).collect()}
     assert found == brute(rows, 4, 85)
 
 
+def test_groups_that_pivots_leave_apart_still_meet(documents, monkeypatch):
+    monkeypatch.setattr("camwatch.llm.ngram_jaccard.TILE_SHINGLES", 400)
+    base = [f"w{i}" for i in range(90)]
+    rows = list(enumerate(" ".join(f"y{i}" if i < changed else w for i, w in enumerate(base)) for changed in range(60)))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copy_groups(documents(rows), 4, 85).collect()}
+    assert found == brute(rows, 4, 85)
+
+
+def test_tiles_of_a_large_group_grow_with_its_size(spark):
+    def tiles(near):
+        nodes = spark.range(5000).selectExpr("id as node", "array(1L) as keys", "1L as weight")
+        members = key_members(nodes, 50, 10**6)
+        linked = nodes.where(f"node < {near}").selectExpr("node", "0L as component")
+        return members, pivot_tiles(members), remaining_tiles(members, linked)
+
+    members, first, rest = tiles(5000)
+    assert first.count() <= 5000 + 100 * 4 and rest.count() == 0
+    met = tiles(4990)[2].collect()
+    assert len(met) < 2 * 5000
+    by_tile = {}
+    for r in met:
+        by_tile.setdefault((r.a, r.b), []).append(r)
+    pairs = {frozenset((x.node, y.node)) for rows in by_tile.values() for x in rows for y in rows
+             if x.node < y.node and (x.a == x.b or x.side != y.side)}
+    assert all(frozenset((lone, other)) in pairs for lone in range(4990, 5000) for other in range(5000) if lone != other)
+
+
 def test_missing_ids_repeats_and_extra_columns(spark):
     rows = [(None, "a b c d e f", 1), (2, "a b c d e f", 1), (2, "a b c d e f", 1), (1, "q r s t u v", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id long")

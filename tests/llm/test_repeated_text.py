@@ -37,7 +37,7 @@ def test_matches_window_counts(documents, monkeypatch):
     rows = list(enumerate(texts()))
     wanted = {i: w for (i, _), w in zip(rows, expected([t for _, t in rows], 200))}
     for tile_rows in (512, 7):
-        monkeypatch.setattr("camwatch.llm.tiles.tile_members.__defaults__", (False, tile_rows))
+        monkeypatch.setattr("camwatch.llm.tiles.tile_members.__defaults__", (tile_rows,))
         found = remove_repeated_text(documents(rows)).collect()
         assert {x.doc_id: (x.n_bytes, x.n_removed, x.n_spans, bytes(x.kept)) for x in found} == wanted
 
