@@ -53,10 +53,12 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     members = stored(key_members(known.dropDuplicates(["node"]).withColumn("weight", F.col("n_shingles")),
                                  TILE_ROWS, TILE_SHINGLES), "tile-keys")
 
+    # Kept for both comparisons, so that the texts are read and dealt out once.
+    wanted = members.select("node").distinct().join(nodes, "node").select("doc_id").distinct()
+    sets = stored(map_arrow(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text"),
+                            lambda b: _sets(b, words), "node binary, items binary"), "shingle-sets")
+
     def links_in(tiles: DataFrame) -> DataFrame:
-        wanted = tiles.select("node").distinct().join(nodes, "node").select("doc_id").distinct()
-        sets = map_arrow(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text"),
-                         lambda b: _sets(b, words), "node binary, items binary")
         met = tiles.join(sets, "node").repartition("key", "a", "b").sortWithinPartitions("key", "a", "b")
         return map_stream(met, lambda batches: _links(batches, percent), "a binary, b binary")
 
