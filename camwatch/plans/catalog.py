@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from camwatch.operators import audit, dispositions as disp, events as ev, incidents, ingest, outcomes, reports
+from camwatch.operators import alarm_queue, audit, dispositions as disp, events as ev, incidents, ingest, outcomes, reports, site_days
 from camwatch.operators.feed import type_feed
 from camwatch.operators.trailing import trailing_counts as _trailing_counts
 from camwatch.plans.feed_jobs import write_anomalies_csv
@@ -189,6 +189,16 @@ def incident_outcomes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.incident_outcomes(t["alarms"], t["dispositions"], t["cameras"], t["sites"], THRESHOLD_SECONDS)
 
 
+def alarm_queue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return alarm_queue.alarm_queue(t["alarms"], t["dispositions"])
+
+
+def site_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return site_days.site_daily(t["alarms"], t["dispositions"], t["cameras"], t["sites"], THRESHOLD_SECONDS)
+
+
 def model_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return outcomes.model_outcomes(t["model_predictions"], t["dispositions"])
