@@ -55,15 +55,39 @@ def enrich_dispositions(dispositions: DataFrame, alarms: DataFrame, created_at=N
     return rows, orphans
 
 
-def write_store(rows: DataFrame, path: str) -> None:
-    """Write store rows to a new folder, partitioned by month, each month's files sorted by camera and time.
+def _by_month(rows: DataFrame):
+    """A writer of store rows partitioned by month, each month's files sorted by camera and time.
 
     Range-partitioning on (month, camera, time) gives several evenly sized
     files per busy month instead of one task per month.
     """
-    ordered = rows.repartitionByRange("alarm_month", "camera_id", "alarm_ts").sortWithinPartitions(
-        "alarm_month", "camera_id", "alarm_ts")
-    ordered.write.mode("error").partitionBy("alarm_month").parquet(path)
+    order = ["alarm_month", "camera_id", "alarm_ts"]
+    return (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            .write.mode("error").format("parquet").partitionBy("alarm_month"))
+
+
+def write_store(rows: DataFrame, path: str) -> None:
+    """Write store rows to a new folder, by month."""
+    _by_month(rows).save(path)
+
+
+def write_store_table(rows: DataFrame, table: str, path: str) -> None:
+    """Write store rows as ``table`` of the session's catalog, by month, with its files under ``path``."""
+    _by_month(rows).option("path", path).saveAsTable(table)
+
+
+def expire_months(spark, table: str, as_of, months: int = 24) -> list[str]:
+    """Drop the months that retention no longer keeps from the catalog's ``table``; returns them.
+
+    The catalog drops them in one step. No file is rewritten or deleted: those of dropped months are left to
+    the owner of the folder.
+    """
+    first = first_kept_month(as_of, months).isoformat()
+    stored = [r.partition.split("=")[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]  # one per month
+    expired = sorted(month for month in stored if month < first)
+    if expired:
+        spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION (alarm_month = DATE'{m}')" for m in expired))
+    return expired
 
 
 def publish_store(spark, root: str, rows: DataFrame, orphans: DataFrame, batch: str | None = None,
@@ -121,27 +145,10 @@ def read_published_store(spark, root: str, appended: bool = False) -> DataFrame:
     table = VersionedTable(spark, root)
     if table.latest() is None:
         raise FileNotFoundError(f"no published disposition store at {root}")
-    if appended:
-        df = table.read_all("store", STORE_SCHEMA, list(_version_levels(table)))
-    else:
-        months = sorted(table.subfolders("store").values())
-        if not months:
-            return spark.createDataFrame([], STORE_SCHEMA)
-        df = spark.read.option("basePath", months[0].rsplit("/", 1)[0]).parquet(*months)
+    df = table.read_all("store", STORE_SCHEMA, list(_version_levels(table)) if appended else [table.latest()])
     return df.select(*STORE_COLUMNS)
 
 
-def expire_published_store(spark, root: str, as_of, months: int = 24) -> int:
-    """Publish a version of a built store without the months that retention drops; returns its number.
-
-    Kept months are the same folders as before: no file is rewritten or deleted.
-    """
-    table = VersionedTable(spark, root)
-    first = f"alarm_month={first_kept_month(as_of, months).isoformat()}"
-    kept = [path for name, path in table.subfolders("store").items() if name >= first]
-    return table.publish_subfolders("store", kept, {"orphans": table.read("orphans")})
-
-
 def state_of_files(df: DataFrame) -> str:
     """A short name for the set of files that ``df`` reads; empty if it reads none."""
     files = sorted(df.inputFiles())

@@ -8,6 +8,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,9 +222,12 @@ def disposition_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_disposition_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = build_disposition_store(spark, data_dir)
-    disp.expire_published_store(spark, root, RETENTION_AS_OF, 24)
-    return disp.read_published_store(spark, root)
+    """The disposition store as a catalog table, without the months older than two years."""
+    t = _tables(spark, data_dir)
+    name = f"disposition_store_{uuid.uuid4().hex[:12]}"
+    disp.write_store_table(disp.enrich_dispositions(t["dispositions"], t["alarms"])[0], name, scratch_dir(spark, name))
+    disp.expire_months(spark, name, RETENTION_AS_OF, 24)
+    return spark.table(name)
 
 
 def lookup_camera_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:

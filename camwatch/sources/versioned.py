@@ -159,22 +159,6 @@ class VersionedTable:
             return None
         return self.read(dataset, latest)
 
-    def subfolders(self, dataset: str) -> dict[str, str]:
-        """Name and path of the partition folders that the newest version's ``dataset`` consists of."""
-        folder = f"{self.version_path(self.latest())}/{dataset}"
-        if self._fs.exists(self._Path(f"{folder}.folders")):
-            paths = self._text(f"{folder}.folders").splitlines()  # one per partition
-        else:
-            paths = [s.getPath().toString() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
-        return {p.rsplit("/", 1)[1]: p for p in paths}
-
-    def publish_subfolders(self, dataset: str, paths: list[str], others: dict[str, DataFrame]) -> int:
-        """A new version whose ``dataset`` is made of existing partition folders, which stay as they are, and ``others``."""
-        version = self.next_version()
-        self.write(version, others, writers={
-            dataset: lambda path: self._put(f"{path}.folders", "".join(f"{p}\n" for p in sorted(paths)))})
-        return version
-
     def write(self, version: int, datasets: dict[str, DataFrame],
               bucketed: dict[str, tuple[DataFrame | None, list[int]]] | None = None,
               writers: dict | None = None) -> str:

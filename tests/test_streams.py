@@ -249,17 +249,18 @@ def test_trailing_counts_before_1970_and_under_a_second_checkpoint(spark, scratc
 
 def test_expiry_drops_whole_months_and_keeps_files(spark, scratch):
     times = [datetime(2024, 9, 30, 23, tzinfo=timezone.utc), datetime(2024, 10, 1, tzinfo=timezone.utc), at(0)]
-    rows, orphans = disp.enrich_dispositions(
+    rows, _ = disp.enrich_dispositions(
         dispositions(spark, [(i, i, "ignored", 1, t, None) for i, t in enumerate(times)]),
         alarms(spark, [(i, 7, t, "m") for i, t in enumerate(times)]))
-    disp.publish_store(spark, f"{scratch}/store", rows, orphans)
-    before = set(disp.read_published_store(spark, f"{scratch}/store").inputFiles())
-    disp.expire_published_store(spark, f"{scratch}/store", "2026-09-10T00:00:00Z")
-    kept = disp.read_published_store(spark, f"{scratch}/store")
+    disp.write_store_table(rows, "expiring_store", f"{scratch}/store")
+    before = set(spark.table("expiring_store").inputFiles())
+    assert disp.expire_months(spark, "expiring_store", "2026-09-10T00:00:00Z") == ["2024-09-01"]
+    kept = spark.table("expiring_store")
     assert {r.disposition_id for r in kept.collect()} == {1, 2}
-    assert set(kept.inputFiles()) < before
-    disp.expire_published_store(spark, f"{scratch}/store", "2040-01-01T00:00:00Z")
-    assert disp.read_published_store(spark, f"{scratch}/store").count() == 0
+    assert set(kept.inputFiles()) < before == set(spark.read.parquet(f"{scratch}/store").inputFiles())
+    assert disp.expire_months(spark, "expiring_store", "2026-09-10T00:00:00Z") == []
+    disp.expire_months(spark, "expiring_store", "2040-01-01T00:00:00Z")
+    assert spark.table("expiring_store").count() == 0
 
 
 def test_anomaly_flags_stream_sets_unreadable_times_aside(spark, scratch):
