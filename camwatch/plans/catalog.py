@@ -291,7 +291,7 @@ def alarm_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _session(spark)
     root = scratch_dir(spark, "alarm_store_stream")
     store = AlarmStore(spark, f"{root}/store", _store_table(spark, data_dir))
-    requests = streams.read_stream(spark, "ingest_requests", data_dir, "ingest_requests.parquet")
+    requests = streams.stream_table(spark, data_dir, "ingest_requests")
     streams.ingest_stream(requests, store, f"{root}/checkpoint")
     return store.current()
 
@@ -300,7 +300,7 @@ def refresh_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _session(spark)
     root = scratch_dir(spark, "latest_stream")
     store = AlarmStore(spark, f"{root}/store", _store_table(spark, data_dir), latest_n=LATEST_N)
-    requests = streams.read_stream(spark, "ingest_requests", data_dir, "ingest_requests.parquet")
+    requests = streams.stream_table(spark, data_dir, "ingest_requests")
     streams.ingest_stream(requests, store, f"{root}/checkpoint")
     return store.latest()
 
@@ -340,7 +340,7 @@ def store_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _session(spark)
     root = scratch_dir(spark, "anomaly_flags")
-    feed = streams.read_stream(spark, "alarm_feed", data_dir, "alarm_feed.parquet")
+    feed = streams.stream_table(spark, data_dir, "alarm_feed")
     streams.anomaly_flags_stream(feed, f"{root}/state", f"{root}/checkpoint", THRESHOLD_SECONDS)
     return VersionedTable(spark, f"{root}/state").read("flags").orderBy("camera_id")
 

@@ -27,7 +27,7 @@ from camwatch.operators.feed import type_feed
 from camwatch.operators.trailing import trailing_counts
 from camwatch.plans.ingestion import AlarmStore
 from camwatch.session import configure_session
-from camwatch.sources.tables import SCHEMAS
+from camwatch.sources.tables import SCHEMAS, table_path
 from camwatch.sources.versioned import BUCKET, VersionedTable
 
 
@@ -46,6 +46,14 @@ def read_stream(spark: SparkSession, table: str, folder: str, file_glob: str | N
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Table ``table`` of a folder of tables as a stream, whether it is one Parquet file or a folder of them.
+
+    Spark streams a single file only if its path is a pattern, so the name is written as one.
+    """
+    return read_stream(spark, table, table_path(data_dir, f"{{{table}}}"))
+
+
 def run(query: StreamingQuery, once: bool = True) -> StreamingQuery:
     if once:
         query.awaitTermination()

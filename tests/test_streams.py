@@ -14,6 +14,7 @@ from camwatch.operators import events as ev
 from camwatch.operators.feed import type_feed
 from camwatch.operators.ingest import latest_per_camera
 from camwatch.operators.trailing import trailing_counts
+from camwatch.plans import catalog
 from camwatch.plans.ingestion import AlarmStore
 from camwatch.sources.tables import ALARMS, read_table, read_feed_with_row_index, table_path
 from camwatch.sources.versioned import VersionedTable
@@ -273,3 +274,16 @@ def test_anomaly_flags_stream_sets_unreadable_times_aside(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/state")
     assert [(r.camera_id, r.recent_7d_events) for r in table.read("flags").collect()] == [("gate 4", 6)]
     assert {r.alarm_id for r in table.read_all("quarantine").collect()} == {"bad-1", "bad-2"}
+
+
+def _in_two_files(df, data_dir, table):
+    """Write ``df`` as a folder of several Parquet files, as Spark writes tables."""
+    df.repartition(2).write.parquet(table_path(data_dir, table))
+
+
+def test_anomaly_flags_of_a_feed_in_several_files(spark, scratch):
+    times = [at(days=-20), *[at(days=-i) for i in range(6)]]
+    _in_two_files(feed(spark, [(f"A{i}", t.isoformat(), "CAM-1", "motion") for i, t in enumerate(times)]), scratch, "alarm_feed")
+    flags = catalog.anomaly_flags_stream(spark, scratch)
+    assert flags.count() == 1
+    _same(flags, catalog.feed_anomalies(spark, scratch))
