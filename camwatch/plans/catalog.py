@@ -356,6 +356,6 @@ def trailing_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def disposition_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _session(spark)
     root = scratch_dir(spark, "disposition_stream")
-    dispositions = streams.read_stream(spark, "dispositions", data_dir, "dispositions.parquet")
+    dispositions = streams.stream_table(spark, data_dir, "dispositions")
     streams.disposition_store_stream(dispositions, lambda: read_table(spark, data_dir, "alarms"), f"{root}/store", f"{root}/checkpoint")
     return disp.read_published_store(spark, f"{root}/store", appended=True)

@@ -287,3 +287,10 @@ def test_anomaly_flags_of_a_feed_in_several_files(spark, scratch):
     flags = catalog.anomaly_flags_stream(spark, scratch)
     assert flags.count() == 1
     _same(flags, catalog.feed_anomalies(spark, scratch))
+
+
+def test_dispositions_in_several_files_are_stored(spark, scratch):
+    _in_two_files(alarms(spark, [(i, 7, at(i), "m") for i in range(4)]), scratch, "alarms")
+    _in_two_files(dispositions(spark, [(i, i, "ignored", 5, at(9), None) for i in range(5)]), scratch, "dispositions")
+    stored = catalog.disposition_store_stream(spark, scratch).collect()
+    assert sorted((r.disposition_id, r.camera_id, r.alarm_ts.second) for r in stored) == [(i, 7, i) for i in range(4)]
