@@ -348,7 +348,7 @@ def anomaly_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _session(spark)
     root = scratch_dir(spark, "trailing_stream")
-    alarms = streams.read_stream(spark, "alarms", data_dir, "alarms.parquet")
+    alarms = streams.stream_table(spark, data_dir, "alarms")
     streams.trailing_counts_stream(alarms, f"{root}/state", f"{root}/checkpoint", WINDOW_SECONDS)
     return streams.read_trailing_counts_state(spark, f"{root}/state")
 

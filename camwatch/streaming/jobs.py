@@ -31,16 +31,12 @@ from camwatch.sources.tables import SCHEMAS, table_path
 from camwatch.sources.versioned import BUCKET, VersionedTable
 
 
-def read_stream(spark: SparkSession, table: str, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, table: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet table ``table`` from ``folder`` with the table's fixed schema.
 
-    ``file_glob`` picks the table's files when the folder holds other tables
-    too; files are taken in arrival order, ``max_files_per_trigger`` at a time.
+    Files are taken in arrival order, ``max_files_per_trigger`` at a time.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -294,3 +294,9 @@ def test_dispositions_in_several_files_are_stored(spark, scratch):
     _in_two_files(dispositions(spark, [(i, i, "ignored", 5, at(9), None) for i in range(5)]), scratch, "dispositions")
     stored = catalog.disposition_store_stream(spark, scratch).collect()
     assert sorted((r.disposition_id, r.camera_id, r.alarm_ts.second) for r in stored) == [(i, 7, i) for i in range(4)]
+
+
+def test_trailing_counts_of_alarms_in_several_files(spark, scratch):
+    _in_two_files(alarms(spark, [(i, 7, at(20 * i), "m") for i in range(5)]), scratch, "alarms")
+    counts = {r.alarm_id: r.trailing_count for r in catalog.trailing_counts_stream(spark, scratch).collect()}
+    assert counts == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
