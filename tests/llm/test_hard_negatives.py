@@ -56,3 +56,19 @@ def test_odd_rows(spark):
 
 def test_no_rows(spark):
     assert mine(spark, []) == mine(spark, [(0, 1, [1.0])]) == mine(spark, [(0, None, [1.0])]) == []
+
+
+def test_anchors_open_each_leaf_together(monkeypatch):
+    draw = np.random.default_rng(5)
+    points, anchors = draw.integers(-9, 9, (2000, 4)), draw.integers(-9, 9, (300, 4))
+    ids, labels = draw.permutation(2000), draw.integers(0, 3, 2000)
+    opened = []
+    monkeypatch.setattr(hard_negatives.Lists, "add", lambda self, *rows, add=hard_negatives.Lists.add: opened.append(add(self, *rows)))
+    lists = hard_negatives.Lists(np.full(300, 2), np.tile([-50, 20], 300), np.tile([10, 90], 300), 7)
+    hard_negatives.Tree(ids, labels, points).search(anchors, lists, lambda i, label, anchor: label != anchor % 3)
+    assert len(opened) <= -(-2000 // hard_negatives.LEAF_ROWS)
+    for a, (low, high) in [(a, band) for a in range(300) for band in ((-50, 10), (20, 90))]:
+        found = [(s, i) for s, i, label in zip(-(points @ anchors[a]), ids, labels) if label != a % 3 and low <= -s <= high]
+        at = 2 * a + (low > 0)
+        kept = lists.ids[at] != hard_negatives.MOST
+        assert list(zip(-lists.scores[at][kept], lists.ids[at][kept])) == sorted(found)[:7]
