@@ -2,8 +2,8 @@
 
 Parquet enforces no keys, so this job counts what a database would have
 refused: duplicate keys, NULLs, dangling references and values outside the
-allowed sets. All keys of a table are counted in one pass by grouping sets,
-which also carry the table's NULL and value checks.
+allowed sets. A table is read once: every value of its key columns is counted,
+and so are the rows that break its NULL and value checks.
 """
 
 from __future__ import annotations
@@ -37,27 +37,33 @@ RULES = {
 
 def _audit_table(name: str, rules: Rules, tables: dict[str, DataFrame]) -> DataFrame:
     df = tables[name]
-    keys = list(dict.fromkeys([rules.key, *rules.unique, *rules.references]))
     missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in df.columns if c not in rules.nullable])
-    outside = {f"check_{c}": ~F.col(c).isin(*values) for c, values in rules.allowed.items()}
-    # One row per value of each key: how many rows hold it, and how many of them break the other rules.
-    counts = df.groupingSets([[k] for k in keys], *keys).agg(
-        *[F.grouping(k).alias(f"_other_than_{k}") for k in keys], F.count("*").alias("_rows"),
-        F.count_if(missing).alias("not_null"), *[F.count_if(rule).alias(c) for c, rule in outside.items()])
+    broken = {"not_null": missing} | {f"check_{c}": ~F.col(c).isin(*values) for c, values in rules.allowed.items()}
+    keys = list(dict.fromkeys([rules.key, *rules.unique, *rules.references]))
+    # Each row gives an entry per key column, and one without a value per other rule, which counts if the row breaks it.
+    entries = [(F.col(k), F.lit(1)) for k in keys]
+    entries += [(F.lit(None).cast("long"), F.when(rule, 1).otherwise(0)) for rule in broken.values()]
+    place = {c: i for i, c in enumerate([*keys, *broken])}
+    held = df.select(F.stack(F.lit(len(entries)), *[x for i, e in enumerate(entries) for x in (F.lit(i), *e)])
+                     .alias("_of", "_value", "_row"))
+    for column, (parent, key) in rules.references.items():
+        # Known keys are counted along as no rows. A join would gather all entries of other columns in one task.
+        held = held.unionByName(tables[parent].select(F.lit(place[column]).alias("_of"), F.col(key).alias("_value"), F.lit(0).alias("_row")))
+    # An aggregation holds all values of its task, so they are dealt over many partitions, which Spark does not merge.
+    partitions = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = held.where("_value is not null or _row = 1").repartition(partitions, "_of", "_value")
+    counts = held.groupBy("_of", "_value").agg(F.sum("_row").alias("_rows"), F.min("_row").alias("_unknown"))
 
-    def total(key: str, value: Column) -> Column:
-        """Sum over the values of ``key``, leaving out the rows of other grouping sets."""
-        return F.coalesce(F.sum(F.when(F.col(f"_other_than_{key}") == 0, value)), F.lit(0))
+    def total(column: str, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_of") == place[column], value)), F.lit(0))
 
     def repeated(key: str) -> Column:
-        return total(key, F.when(F.col(key).isNull(), F.col("_rows")).otherwise(F.col("_rows") - 1))
+        return total(key, F.when(F.col("_value").isNull(), F.col("_rows")).otherwise(F.greatest(F.col("_rows") - 1, F.lit(0))))
 
-    found = {"primary_key": repeated(rules.key), "not_null": total(rules.key, F.col("not_null"))}
-    found |= {c: total(rules.key, F.col(c)) for c in outside} | {f"unique_{c}": repeated(c) for c in rules.unique}
-    for column, (parent, key) in rules.references.items():
-        known = tables[parent].select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct().withColumn("_known", F.lit(1))
-        counts = counts.join(known, column, "left")
-        found["foreign_key"] = total(column, F.when(F.col(column).isNotNull() & F.col("_known").isNull(), F.col("_rows")))
+    found = {"primary_key": repeated(rules.key)} | {c: total(c, F.col("_rows")) for c in broken}
+    found |= {f"unique_{c}": repeated(c) for c in rules.unique}
+    found |= {"foreign_key": total(c, F.when(F.col("_value").isNotNull() & (F.col("_unknown") == 1), F.col("_rows")))
+              for c in rules.references}
     checks = counts.agg(*[value.alias(c) for c, value in found.items()])
     return checks.select(F.explode(F.create_map(*[x for c in found for x in (F.lit(c), F.col(c))]))
                          .alias("constraint_name", "violations")).select(

@@ -58,6 +58,12 @@ def test_audit_reads_each_table_once_for_its_own_rules(spark, data_root):
             "model_predictions": "Relation [prediction_id"}.items()} == {"dispositions": 1, "alarms": 3, "model_predictions": 1}
 
 
+def test_audit_deals_all_values_of_a_key_over_many_tasks(spark, data_root):
+    plan = _plan(audit.audit_constraints(load_tables(spark, f"{data_root}/sf0.001")))
+    # A join on one key would gather the values of the other keys, for which it is null, in one task.
+    assert "Join" not in plan and plan.count("REPARTITION_BY_NUM") == len(audit.RULES)
+
+
 def test_percentiles_sort_no_dispatches_globally(spark, data_root):
     t = load_tables(spark, f"{data_root}/sf0.001")
     times = reports.dispatch_times(t["dispositions"], t["alarms"], t["cameras"], t["sites"])
